@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.functions.joins import bounded_broadcast
+from tierlens.functions.joins import fits
 
 _RANGE = "_range_id"
 
@@ -112,13 +112,18 @@ def dense_rank_global(
 ) -> DataFrame:
     """Dense rank of ``column`` over the whole DataFrame: 1 + distinct smaller values.
 
-    The distinct values are ranked with ``running_totals``; when there are at most
-    ``max_broadcast_rows`` of them (always true for short decimals such as rates and scores)
-    the ranked values are broadcast back, otherwise joined with a shuffle.
+    When the distinct values number at most ``max_broadcast_rows`` (always true for short
+    decimals such as rates and scores), they are numbered in one window over that bounded set
+    and broadcast back. Beyond the bound they are ranked with ``running_totals`` and joined back
+    with a shuffle.
     """
-    values = df.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_one", F.lit(1))
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
     key = SortKey(column, ascending, False)
-    ranked = running_totals(values, [key], {rank_col: "_one"})
+    if fits(values, max_broadcast_rows):
+        ranked = values.select(
+            F.col(column).alias("_dv"), F.row_number().over(Window.orderBy(key.expr())).cast("bigint").alias(rank_col)
+        )
+        return df.join(F.broadcast(ranked), F.col(column) == F.col("_dv"), "left").drop("_dv")
+    ranked = running_totals(values.withColumn("_one", F.lit(1)), [key], {rank_col: "_one"})
     ranked = ranked.select(F.col(column).alias("_dv"), F.col(rank_col).cast("bigint").alias(rank_col))
-    ranked = bounded_broadcast(ranked, max_broadcast_rows)
     return df.join(ranked, F.col(column) == F.col("_dv"), "left").drop("_dv")
