@@ -84,15 +84,23 @@ def running_totals(
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[SortKey], rank_col: str, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[SortKey],
+    rank_col: str,
+    partitions: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Gapped rank: 1 + the number of rows strictly ahead in ``order``; full ties share a rank.
 
-    Ties are collapsed first (one row per distinct key with its multiplicity), so a key held by a
-    large share of the rows costs one row in the ordering step. The ranks are joined back on the
-    key with NULL-safe equality; adaptive execution splits a skewed key in that join.
+    The input is checkpointed first (unless ``materialized`` says it already reads stored data),
+    so its upstream plan runs once although it is read twice.
+    Ties are collapsed (one row per distinct key with its multiplicity), so a key held by a large
+    share of the rows costs one row in the ordering step. The ranks are joined back on the key
+    with NULL-safe equality; adaptive execution splits a skewed key in that join.
     """
     cols = [k.column for k in order]
+    if not materialized:
+        df = df.checkpoint(eager=True)
     keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_ties"))
     ranked = running_totals(keys, order, {"_upto": "_ties"}, partitions)
     ranked = ranked.select(
@@ -112,11 +120,13 @@ def dense_rank_global(
 ) -> DataFrame:
     """Dense rank of ``column`` over the whole DataFrame: 1 + distinct smaller values.
 
+    The input is checkpointed first so that the size check and the join read materialised rows.
     When the distinct values number at most ``max_broadcast_rows`` (always true for short
     decimals such as rates and scores), they are numbered in one window over that bounded set
     and broadcast back. Beyond the bound they are ranked with ``running_totals`` and joined back
     with a shuffle.
     """
+    df = df.checkpoint(eager=True)
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
     key = SortKey(column, ascending, False)
     if fits(values, max_broadcast_rows):

@@ -49,15 +49,23 @@ def revenue_at_risk_expr() -> Column:
     return F.when(F.col("risk_tier") == "HIGH", F.col("total_revenue")).cast("decimal(22,2)")
 
 
-def seller_risk_scorecard(metrics: DataFrame, thresholds: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def seller_risk_scorecard(
+    metrics: DataFrame,
+    thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+    metrics_materialized: bool = False,
+) -> DataFrame:
     """Seller metrics with tier, share of all value, value at risk and the global risk rank.
 
-    The total value is a one-row aggregate attached to every seller. The rank orders by tier,
+    The tiered metrics are checkpointed once (unless ``metrics_materialized`` says the input
+    already reads stored data); the total value is a one-row aggregate of them attached to every
+    seller. The rank orders by tier,
     score ascending (NULL last), late rate descending and value descending; full ties share a
     rank. It is computed with a range-partitioned prefix count, never on one partition.
     """
     tiered = risk_tier(metrics, thresholds).withColumn("_tier_order", tier_order_expr())
-    totals = metrics.agg(F.sum(units(F.col("total_revenue"), 2)).alias("_all_cents"))
+    if not metrics_materialized:
+        tiered = tiered.checkpoint(eager=True)
+    totals = tiered.agg(F.sum(units(F.col("total_revenue"), 2)).alias("_all_cents"))
     shared = attach_totals(tiered, totals).select(
         "*",
         pct(units(F.col("total_revenue"), 2), F.col("_all_cents"), 2, 5).alias("revenue_share_pct"),
@@ -67,6 +75,7 @@ def seller_risk_scorecard(metrics: DataFrame, thresholds: RiskThresholds = DEFAU
         shared,
         [asc("_tier_order"), asc("avg_review_score", nulls_last=True), desc("late_delivery_rate"), desc("total_revenue")],
         "risk_rank",
+        materialized=True,
     )
     return ranked.select(*SCORECARD_COLUMNS[:-1], F.col("risk_rank").cast("bigint").alias("risk_rank"))
 
@@ -81,14 +90,12 @@ def revenue_concentration(metrics: DataFrame) -> DataFrame:
     base = base.withColumn("_one", F.lit(1).cast("bigint"))
     run = running_totals(
         base, [desc("total_revenue"), asc("seller_id")], {"_cum_cents": "_cents", "_position": "_one"}
-    )
+    ).select("seller_id", "total_revenue", "_cents", "_cum_cents", "_position")
     # Gapped rank: the running position of the first seller of each value tie group.
     firsts = run.groupBy("total_revenue").agg(F.min("_position").alias("revenue_rank"))
     firsts = firsts.withColumnRenamed("total_revenue", "_tv")
     ranked = run.join(firsts, F.col("total_revenue") == F.col("_tv"), "left").drop("_tv")
-    totals = metrics.agg(
-        F.sum(units(F.col("total_revenue"), 2)).alias("_all_cents"), F.count(F.lit(1)).alias("_sellers")
-    )
+    totals = run.agg(F.sum("_cents").alias("_all_cents"), F.count(F.lit(1)).alias("_sellers"))
     out = attach_totals(ranked, totals)
     has_value = F.col("_all_cents") != 0
     return out.select(

@@ -15,6 +15,8 @@ from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
 from tierlens.operators import audit, checks, history, marts, reports
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
+from tierlens.plans import refresh
+from tierlens.sources import snapshot
 from tierlens.sources import tables as src
 from tierlens.sources import views
 
@@ -46,6 +48,18 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_row_counts(spark, names)
 
 
+def publish_report_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the report snapshot; by default under the session's shared checkpoint folder."""
+    root = root or snapshot.session_output_root(spark, "report_marts")
+    return refresh.publish_report_marts(_model(spark, data_dir), root)
+
+
+def daily_risk_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole daily refresh; by default under the session's shared checkpoint folder."""
+    root = root or snapshot.session_output_root(spark, "daily_refresh")
+    return refresh.daily_risk_refresh(spark, data_dir, root)
+
+
 # Staging
 
 

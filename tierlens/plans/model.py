@@ -1,8 +1,8 @@
 """The relation model: every staging, intermediate and mart relation, built lazily from raw tables.
 
 Each property is a DataFrame whose plan starts at the raw scans, so Catalyst sees the whole chain
-(pushing filters and pruning columns into the scans). Nothing is collected or cached here; a
-caller producing many outputs in one run can ``persist`` the facts and metrics itself.
+(pushing filters and pruning columns into the scans). The one exception is the seller metrics,
+which are checkpointed because every mart reads them more than once. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -35,6 +35,13 @@ class RiskModel:
         self.thresholds = thresholds
         self.lateness = lateness
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Replace relation ``name`` with ``df`` (typically a written or checkpointed copy).
+
+        Relations read after the call build on the pinned copy; pin before reading dependents.
+        """
+        self.__dict__[name] = df
+
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet", **kwargs) -> RiskModel:
         return cls(load_tables(spark, data_dir, fmt), **kwargs)
@@ -89,12 +96,18 @@ class RiskModel:
 
     @cached_property
     def seller_metrics(self) -> DataFrame:
-        return sellers.seller_metrics(self.seller_order_counts, sellers.seller_performance(self.seller_facts))
+        """Seller metrics, checkpointed: every mart and most reports read them more than once.
+
+        Materialising the seller-grain table in the shared checkpoint folder runs the item and
+        order work once per model and cuts the lineage there.
+        """
+        metrics = sellers.seller_metrics(self.seller_order_counts, sellers.seller_performance(self.seller_facts))
+        return metrics.checkpoint(eager=True)
 
     # Marts
     @cached_property
     def seller_risk_scorecard(self) -> DataFrame:
-        return marts.seller_risk_scorecard(self.seller_metrics, self.thresholds)
+        return marts.seller_risk_scorecard(self.seller_metrics, self.thresholds, metrics_materialized=True)
 
     @cached_property
     def revenue_concentration(self) -> DataFrame:
