@@ -84,19 +84,34 @@ def seller_metrics(counts: DataFrame, performance: DataFrame) -> DataFrame:
     scores to 2 places; low_rating_pct counts unreviewed orders in its denominator and is NULL
     without delivered orders; value is 0 when the seller was never primary.
     """
-    m = counts.join(performance, "seller_id", "left")
+    return metrics_from_totals(counts.join(performance, "seller_id", "left"))
+
+
+TOTAL_COLUMNS = (
+    "all_orders",
+    "cancelled_orders",
+    "delivered_orders",
+    "late_delivery_count",
+    "_score_hundredths",
+    "_scored_orders",
+    "_low_rated",
+    "_revenue",
+)
+
+
+def metrics_from_totals(m: DataFrame) -> DataFrame:
+    """Seller metrics from per-seller totals (the columns of ``TOTAL_COLUMNS``, NULL read as 0)."""
     delivered = F.coalesce(F.col("delivered_orders"), F.lit(0)).cast("bigint")
     late = F.coalesce(F.col("late_delivery_count"), F.lit(0)).cast("bigint")
+    zero_rate = F.lit(0).cast("decimal(5,4)")
     return m.select(
         "seller_id",
         F.col("all_orders").cast("bigint").alias("all_orders"),
         delivered.alias("delivered_orders"),
-        F.coalesce(ratio(F.col("cancelled_orders"), F.col("all_orders"), 4, 5), F.lit(0).cast("decimal(5,4)")).alias(
-            "cancellation_rate"
-        ),
+        F.coalesce(ratio(F.col("cancelled_orders"), F.col("all_orders"), 4, 5), zero_rate).alias("cancellation_rate"),
         late.alias("late_delivery_count"),
-        F.coalesce(ratio(late, delivered, 4, 5), F.lit(0).cast("decimal(5,4)")).alias("late_delivery_rate"),
+        F.coalesce(ratio(late, delivered, 4, 5), zero_rate).alias("late_delivery_rate"),
         ratio(F.col("_score_hundredths"), F.col("_scored_orders") * F.lit(100), 2, 3).alias("avg_review_score"),
-        ratio(F.col("_low_rated"), F.col("delivered_orders"), 4, 5).alias("low_rating_pct"),
+        ratio(F.col("_low_rated"), delivered, 4, 5).alias("low_rating_pct"),
         F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
     )

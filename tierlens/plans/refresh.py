@@ -27,7 +27,6 @@ def _write_facts_first(model: RiskModel, root: str, run_id: str) -> None:
     written = spark.read.parquet(path).withColumn("order_year_month", F.col("order_year_month").cast("date"))
     model.pin("order_facts", written)
     model.pin("seller_facts", written)
-    model.pin("seller_metrics", model.seller_metrics.checkpoint(eager=True))
 
 
 def publish_report_marts(model: RiskModel, root: str) -> DataFrame:

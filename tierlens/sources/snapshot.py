@@ -62,7 +62,11 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run id under ``root``, or None before the first publish."""
     markers = f"{root.rstrip('/')}/_published"
     try:
-        df = spark.read.schema("run_id string, published_at timestamp_ntz, relations string").json(markers)
+        df = (
+            spark.read.schema("run_id string, published_at timestamp_ntz, relations string")
+            .option("recursiveFileLookup", True)
+            .json(markers)
+        )
         latest = df.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").limit(1).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
