@@ -51,9 +51,10 @@ def write_relation(path: str, out: Output) -> None:
 
 def commit(spark: SparkSession, root: str, run_id: str, relations: Sequence[str]) -> None:
     """Publish a run by writing its marker; Spark's job commit makes the marker appear whole."""
-    marker = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(relations))],
-        "run_id string, published_at timestamp_ntz, relations string",
+    marker = spark.range(1).select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("published_at"),
+        F.lit(",".join(relations)).alias("relations"),
     )
     marker.coalesce(1).write.mode("errorifexists").format("json").save(f"{root.rstrip('/')}/_published/{run_id}")
 
