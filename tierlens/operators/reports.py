@@ -315,15 +315,19 @@ def top_sellers(scorecard: DataFrame, k: int = 2) -> DataFrame:
 
 
 def category_exposure(category_risk: DataFrame) -> DataFrame:
-    """Named categories ranked by their HIGH share and by their HIGH value (ties share a rank)."""
+    """Named categories ranked by their HIGH share and by their HIGH value (ties share a rank).
+
+    The per-category rows are checkpointed once and both ranks read that stored copy.
+    """
     high = F.col("risk_tier") == "HIGH"
     named = category_risk.where(F.col("category_en").isNotNull() & (F.col("category_en") != "Unknown"))
     per_cat = named.groupBy("category_en").agg(
         F.coalesce(F.max(F.when(high, F.col("total_revenue"))), F.lit(0)).cast("decimal(22,0)").alias("value_at_risk"),
         F.coalesce(F.max(F.when(high, F.col("pct_of_category_revenue"))), F.lit(0)).cast("decimal(5,2)").alias("high_pct"),
     )
-    ranked = global_rank(per_cat, [desc("high_pct")], "rank_by_pct")
-    ranked = global_rank(ranked, [desc("value_at_risk")], "rank_by_value")
+    per_cat = per_cat.checkpoint(eager=True)
+    ranked = global_rank(per_cat, [desc("high_pct")], "rank_by_pct", materialized=True)
+    ranked = global_rank(ranked, [desc("value_at_risk")], "rank_by_value", materialized=True)
     return ranked.select(
         "category_en",
         "value_at_risk",

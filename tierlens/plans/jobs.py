@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, checks, history, marts, reports
+from tierlens.operators import audit, checks, history, marts, reports, sellers
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import refresh
 from tierlens.sources import snapshot
+from tierlens.sources.snapshot import Output
 from tierlens.sources import tables as src
 from tierlens.sources import views
 
@@ -99,8 +101,18 @@ def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.delivery_metrics(_model(spark, data_dir).stg_orders)
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).order_facts
+def order_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the order facts, publish them partitioned by purchase month, and read them back.
+
+    By default the snapshot goes under the session's shared checkpoint folder.
+    """
+    root = root or snapshot.session_output_root(spark, "order_facts")
+    facts = _model(spark, data_dir).order_facts_plan
+    snapshot.publish(spark, root, {"order_facts": Output(facts, ("order_year_month",))})
+    written = snapshot.read_published(spark, root, "order_facts")
+    return written.select(
+        *[F.col(c).cast("date").alias(c) if c == "order_year_month" else F.col(c) for c in fx.FACT_COLUMNS]
+    )
 
 
 # Seller grain and marts
@@ -112,9 +124,7 @@ def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seller_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    from tierlens.operators.sellers import approx_seller_order_counts as approx
-
-    return approx(m.stg_order_items, m.tables["shop_orders"])
+    return sellers.approx_seller_order_counts(m.stg_order_items, m.tables["shop_orders"])
 
 
 def seller_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

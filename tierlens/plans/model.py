@@ -1,8 +1,9 @@
 """The relation model: every staging, intermediate and mart relation, built lazily from raw tables.
 
 Each property is a DataFrame whose plan starts at the raw scans, so Catalyst sees the whole chain
-(pushing filters and pruning columns into the scans). The one exception is the seller metrics,
-which are checkpointed because every mart reads them more than once. Nothing is collected.
+(pushing filters and pruning columns into the scans). The order facts and the seller metrics are
+checkpointed when first read, because the marts and checks read each of them several times;
+checkpointing also cuts the lineage, so a lost executor recomputes from there. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -74,20 +75,21 @@ class RiskModel:
         return fx.order_item_summary(self.stg_order_items, self.stg_products)
 
     @cached_property
-    def seller_item_summary(self) -> DataFrame:
-        """Per order: value and primary seller only (no product join), for seller roll-ups."""
-        return fx.order_item_summary(self.stg_order_items)
-
-    @cached_property
-    def order_facts(self) -> DataFrame:
+    def order_facts_plan(self) -> DataFrame:
+        """The order facts as a lazy plan from the raw scans (for jobs that only write them)."""
         return fx.order_facts(
             self.stg_orders, self.item_summary, self.stg_reviews, self.tables["customers"], self.lateness
         )
 
+    @cached_property
+    def order_facts(self) -> DataFrame:
+        """The order facts, checkpointed: the seller roll-up and the category marts both read them."""
+        return self.order_facts_plan.checkpoint(eager=True)
+
     @cached_property
     def seller_facts(self) -> DataFrame:
-        """Order facts without category and region: the columns the seller roll-up reads."""
-        return fx.order_facts(self.stg_orders, self.seller_item_summary, self.stg_reviews, None, self.lateness)
+        """The order facts the seller roll-up reads (the full facts, so every consumer shares one plan)."""
+        return self.order_facts
 
     # Seller grain
     @cached_property

@@ -22,8 +22,8 @@ REPORT_RELATIONS = ("seller_risk_scorecard", "revenue_concentration", "category_
 
 def _write_facts_first(model: RiskModel, root: str, run_id: str) -> None:
     path = snapshot.run_path(root, run_id, "order_facts")
-    snapshot.write_relation(path, Output(model.order_facts, ("order_year_month",)))
-    spark = model.order_facts.sparkSession
+    snapshot.write_relation(path, Output(model.order_facts_plan, ("order_year_month",)))
+    spark = model.order_facts_plan.sparkSession
     written = spark.read.parquet(path).withColumn("order_year_month", F.col("order_year_month").cast("date"))
     model.pin("order_facts", written)
     model.pin("seller_facts", written)
@@ -31,7 +31,7 @@ def _write_facts_first(model: RiskModel, root: str, run_id: str) -> None:
 
 def publish_report_marts(model: RiskModel, root: str) -> DataFrame:
     """Write the four marts and the order facts (partitioned by purchase month) as one snapshot."""
-    spark = model.order_facts.sparkSession
+    spark = model.order_facts_plan.sparkSession
     run_id = snapshot.new_run_id()
     _write_facts_first(model, root, run_id)
     rels = model.relations()
