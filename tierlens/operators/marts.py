@@ -49,6 +49,38 @@ def revenue_at_risk_expr() -> Column:
     return F.when(F.col("risk_tier") == "HIGH", F.col("total_revenue")).cast("decimal(22,2)")
 
 
+def revenue_exposure(tiered: DataFrame) -> DataFrame:
+    """Tiered sellers plus their share of all value (2 places) and value at risk (HIGH only).
+
+    The total is a one-row aggregate attached to every seller; the share is NULL when it is 0.
+    """
+    totals = tiered.agg(F.sum(units(F.col("total_revenue"), 2)).alias("_all_cents"))
+    return attach_totals(tiered, totals).select(
+        *tiered.columns,
+        pct(units(F.col("total_revenue"), 2), F.col("_all_cents"), 2, 5).alias("revenue_share_pct"),
+        revenue_at_risk_expr().alias("revenue_at_risk"),
+    )
+
+
+RISK_ORDER = (
+    asc("_tier_order"),
+    asc("avg_review_score", nulls_last=True),
+    desc("late_delivery_rate"),
+    desc("total_revenue"),
+)
+
+
+def risk_rank(tiered: DataFrame, materialized: bool = False) -> DataFrame:
+    """Tiered sellers plus the global ``risk_rank``: 1 + sellers strictly ahead, full ties shared.
+
+    Order: tier (HIGH, MEDIUM, WATCH, LOW), score ascending with NULL last, late rate descending,
+    value descending. Computed with a range-partitioned prefix count, never on one partition.
+    """
+    keyed = tiered.withColumn("_tier_order", tier_order_expr())
+    ranked = global_rank(keyed, RISK_ORDER, "risk_rank", materialized=materialized)
+    return ranked.select(*tiered.columns, F.col("risk_rank").cast("bigint").alias("risk_rank"))
+
+
 def seller_risk_scorecard(
     metrics: DataFrame,
     thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
@@ -56,28 +88,14 @@ def seller_risk_scorecard(
 ) -> DataFrame:
     """Seller metrics with tier, share of all value, value at risk and the global risk rank.
 
-    The tiered metrics are checkpointed once (unless ``metrics_materialized`` says the input
-    already reads stored data); the total value is a one-row aggregate of them attached to every
-    seller. The rank orders by tier,
-    score ascending (NULL last), late rate descending and value descending; full ties share a
-    rank. It is computed with a range-partitioned prefix count, never on one partition.
+    Composes ``risk_tier``, ``revenue_exposure`` and ``risk_rank``. The tiered metrics are
+    checkpointed once unless ``metrics_materialized`` says the input already reads stored data.
     """
-    tiered = risk_tier(metrics, thresholds).withColumn("_tier_order", tier_order_expr())
+    tiered = risk_tier(metrics, thresholds)
     if not metrics_materialized:
         tiered = tiered.checkpoint(eager=True)
-    totals = tiered.agg(F.sum(units(F.col("total_revenue"), 2)).alias("_all_cents"))
-    shared = attach_totals(tiered, totals).select(
-        "*",
-        pct(units(F.col("total_revenue"), 2), F.col("_all_cents"), 2, 5).alias("revenue_share_pct"),
-        revenue_at_risk_expr().alias("revenue_at_risk"),
-    )
-    ranked = global_rank(
-        shared,
-        [asc("_tier_order"), asc("avg_review_score", nulls_last=True), desc("late_delivery_rate"), desc("total_revenue")],
-        "risk_rank",
-        materialized=True,
-    )
-    return ranked.select(*SCORECARD_COLUMNS[:-1], F.col("risk_rank").cast("bigint").alias("risk_rank"))
+    exposed = revenue_exposure(tiered)
+    return risk_rank(exposed, materialized=True).select(*SCORECARD_COLUMNS)
 
 
 def revenue_concentration(metrics: DataFrame) -> DataFrame:

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.exact import ratio
-from tierlens.functions.joins import bounded_broadcast
-
-# The category lookup is a fixed dictionary; it is broadcast only while it stays this small.
-LOOKUP_BROADCAST_ROWS = 10_000
 
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp",
@@ -60,17 +56,15 @@ def stg_order_items(items: DataFrame) -> DataFrame:
 def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Each product with its English category, else its own category name, else 'Unknown'.
 
-    Matching is exact on the native name. The lookup is broadcast behind a row-count check.
+    Matching is exact on the native name. The lookup is a plain file scan, so the planner's size
+    threshold (``spark.sql.autoBroadcastJoinThreshold``, from the file's measured size) decides
+    whether to broadcast it, and a sort-merge join takes over beyond it.
     """
     lookup = translation.select(
         F.col("product_category_name").alias("_native"),
         F.col("product_category_name_english").alias("_english"),
     )
-    joined = products.join(
-        bounded_broadcast(lookup, LOOKUP_BROADCAST_ROWS),
-        F.col("product_category_name") == F.col("_native"),
-        "left",
-    )
+    joined = products.join(lookup, F.col("product_category_name") == F.col("_native"), "left")
     return joined.select(
         "product_id",
         F.coalesce(F.col("_english"), F.col("product_category_name"), F.lit("Unknown")).alias(

@@ -31,6 +31,11 @@ def _model(spark: SparkSession, data_dir: str, **kwargs) -> RiskModel:
     return RiskModel.from_dir(spark, data_dir, **kwargs)
 
 
+def _shared(spark: SparkSession, data_dir: str, **kwargs) -> RiskModel:
+    """A model whose order facts are materialised once, for outputs reading facts and metrics."""
+    return _model(spark, data_dir, **kwargs).share_facts()
+
+
 # Sources
 
 
@@ -46,7 +51,7 @@ def read_category_translation(spark: SparkSession, data_dir: str, fmt: str = "pa
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eleven relations as temporary views; report each view's row count."""
-    names = views.register_views(_model(spark, data_dir).relations())
+    names = views.register_views(_shared(spark, data_dir).relations())
     return views.view_row_counts(spark, names)
 
 
@@ -136,11 +141,11 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).seller_category_revenue
+    return _shared(spark, data_dir).seller_category_revenue
 
 
 def category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).category_risk
+    return _shared(spark, data_dir).category_risk
 
 
 def seller_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +175,7 @@ def approx_threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return checks.check_row_counts(m.relations(), m.tables["shop_orders"], m.tables["order_reviews"])
 
 
@@ -184,7 +189,7 @@ def check_median_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return checks.check_grain(
         [
             ("order_facts", m.order_facts, "order_id"),
@@ -200,14 +205,14 @@ def check_same_day_not_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return checks.check_revenue_reconciliation(
         m.seller_risk_scorecard, m.revenue_concentration, m.category_risk, m.seller_metrics, m.order_facts
     )
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return checks.check_completeness(m.stg_products, m.seller_risk_scorecard, m.revenue_concentration, m.category_risk)
 
 
@@ -216,7 +221,7 @@ def check_share_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_category_shares(_model(spark, data_dir).category_risk)
+    return checks.check_category_shares(_shared(spark, data_dir).category_risk)
 
 
 def check_pareto_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,14 +244,14 @@ def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return reports.platform_kpis(m.seller_facts, m.seller_risk_scorecard)
 
 
 def platform_kpis_for_period(
     spark: SparkSession, data_dir: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END
 ) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return reports.platform_kpis_for_period(m.seller_facts, m.seller_risk_scorecard, start, end)
 
 
@@ -259,7 +264,7 @@ def monthly_value_trend(spark: SparkSession, data_dir: str, start=None, end=None
 
 
 def value_by_tier(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     tiers = marts.risk_tier(m.seller_metrics, m.thresholds)
     return reports.value_by_tier(m.seller_facts, tiers, start, end)
 
@@ -295,21 +300,21 @@ def late_but_well_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_exposure(_model(spark, data_dir).category_risk)
+    return reports.category_exposure(_shared(spark, data_dir).category_risk)
 
 
 def category_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_tier_matrix(_model(spark, data_dir).category_risk)
+    return reports.category_tier_matrix(_shared(spark, data_dir).category_risk)
 
 
 def seller_scatter(spark: SparkSession, data_dir: str, categories: tuple[str, ...] = ()) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     tiers = marts.risk_tier(m.seller_metrics, m.thresholds)
     return reports.seller_scatter(tiers, m.order_facts, categories)
 
 
 def high_risk_sellers(spark: SparkSession, data_dir: str, categories: tuple[str, ...] = ()) -> DataFrame:
-    m = _model(spark, data_dir)
+    m = _shared(spark, data_dir)
     return reports.high_risk_sellers(m.seller_risk_scorecard, m.order_facts, categories, m.thresholds)
 
 

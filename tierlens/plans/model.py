@@ -1,9 +1,10 @@
 """The relation model: every staging, intermediate and mart relation, built lazily from raw tables.
 
 Each property is a DataFrame whose plan starts at the raw scans, so Catalyst sees the whole chain
-(pushing filters and pruning columns into the scans). The order facts and the seller metrics are
-checkpointed when first read, because the marts and checks read each of them several times;
-checkpointing also cuts the lineage, so a lost executor recomputes from there. Nothing is collected.
+(pushing filters and pruning columns into the scans). The seller metrics are checkpointed when
+first read, because every mart reads them more than once; ``share_facts`` does the same for the
+order facts when an output reads them too. Checkpointing also cuts the lineage, so a lost executor
+recomputes from there. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -76,15 +77,24 @@ class RiskModel:
 
     @cached_property
     def order_facts_plan(self) -> DataFrame:
-        """The order facts as a lazy plan from the raw scans (for jobs that only write them)."""
+        """The order facts as a lazy plan from the raw scans."""
         return fx.order_facts(
             self.stg_orders, self.item_summary, self.stg_reviews, self.tables["customers"], self.lateness
         )
 
     @cached_property
     def order_facts(self) -> DataFrame:
-        """The order facts, checkpointed: the seller roll-up and the category marts both read them."""
-        return self.order_facts_plan.checkpoint(eager=True)
+        """The order facts (lazy unless ``share_facts`` materialised them)."""
+        return self.order_facts_plan
+
+    def share_facts(self) -> RiskModel:
+        """Checkpoint the order facts once, for outputs that read them besides the seller metrics.
+
+        Without it such an output would run the item and order work twice: once inside the
+        seller-metrics checkpoint and once for its own fact branch. Call before reading relations.
+        """
+        self.pin("order_facts", self.order_facts_plan.checkpoint(eager=True))
+        return self
 
     @cached_property
     def seller_facts(self) -> DataFrame:
