@@ -1,7 +1,7 @@
 """Column and DataFrame helpers shared by the operators."""
 
 from tierlens.functions.exact import pct, ratio, round_scaled_double, units
-from tierlens.functions.joins import attach_totals, bounded_broadcast, fits
+from tierlens.functions.joins import attach_totals, fits
 from tierlens.functions.ranking import (
     SortKey,
     asc,
@@ -15,7 +15,6 @@ __all__ = [
     "SortKey",
     "asc",
     "attach_totals",
-    "bounded_broadcast",
     "dense_rank_global",
     "desc",
     "fits",

@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever broadcast on the strength of a runtime row count.
-DEFAULT_BROADCAST_ROWS = 100_000
-
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned unchanged, so the planner falls back to a shuffle
-    join (with adaptive skew handling).
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 
