@@ -428,3 +428,30 @@ def lateness_rule_impact(
     )
     out = attach_totals(attach_totals(misflagged, before), after)
     return out.select("misflagged_orders", "high_before", "high_after", "value_at_risk_before", "value_at_risk_after")
+
+
+def seller_region_exposure(tiered: DataFrame, stg_sellers: DataFrame) -> DataFrame:
+    """Sellers, HIGH sellers, value and value at risk per seller region (seller_state).
+
+    Both inputs are seller grain with unique seller ids, so the join multiplies nothing; a seller
+    without a dimension row falls in the NULL region. The share is 2 places, NULL on zero value.
+    """
+    high = F.col("risk_tier") == "HIGH"
+    joined = tiered.select("seller_id", "risk_tier", "total_revenue").join(
+        stg_sellers.select("seller_id", "seller_state"), "seller_id", "left"
+    )
+    agg = joined.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.count_if(high).alias("high_risk_sellers"),
+        F.sum(units(F.col("total_revenue"), 2)).alias("_cents"),
+        F.sum(F.when(high, units(F.col("total_revenue"), 2))).alias("_risk_cents"),
+    )
+    risk = F.coalesce(F.col("_risk_cents"), F.lit(0))
+    return agg.select(
+        "seller_state",
+        F.col("sellers").cast("bigint").alias("sellers"),
+        F.col("high_risk_sellers").cast("bigint").alias("high_risk_sellers"),
+        (F.col("_cents") / F.lit(100)).cast("decimal(22,2)").alias("total_revenue"),
+        (risk / F.lit(100)).cast("decimal(22,2)").alias("value_at_risk"),
+        pct(risk, F.col("_cents"), 2, 5).alias("value_at_risk_pct"),
+    )

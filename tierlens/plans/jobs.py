@@ -337,3 +337,9 @@ def lateness_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return history.seller_tier_history(m.tables["shop_orders"], m.stg_order_items, m.seller_facts, m.thresholds)
+
+
+def seller_region_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH-tier exposure per seller region."""
+    m = _model(spark, data_dir)
+    return reports.seller_region_exposure(marts.risk_tier(m.seller_metrics, m.thresholds), m.stg_sellers)
