@@ -1,7 +1,7 @@
 """Global orderings computed without a single-partition window.
 
-An unpartitioned ``Window`` moves every row to one task. Here the rows are range-partitioned on
-the sort key instead, each range is summed locally, and the per-range totals (one row per range,
+An unpartitioned ``Window`` moves every row to one task, which is only acceptable for a size-checked
+small input (``SINGLE_TASK_ROWS``). Beyond that the rows are range-partitioned on the sort key, each range is summed locally, and the per-range totals (one row per range,
 so bounded by the partition count) are prefix-summed and broadcast back as offsets.
 
 The range bounds come from sampling, so the partitioned data is checkpointed to the session's
@@ -21,6 +21,10 @@ from tierlens.functions.joins import fits
 
 _RANGE = "_range_id"
 
+# Up to this many rows, an ordering is computed in one window: one task sorting at most this many
+# rows is cheaper than range partitioning. Beyond it the range-partitioned path is used.
+SINGLE_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -56,13 +60,19 @@ def running_totals(
     order: Sequence[SortKey],
     sums: Mapping[str, str],
     partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add inclusive running sums over a global order.
 
     ``sums`` maps each output column to the numeric column it accumulates. The order should be
-    total (unique keys); rows tied on every key get an arbitrary but consistent order.
+    total (unique keys); rows tied on every key get an arbitrary but consistent order. When ``df``
+    has at most ``single_task_rows`` rows (checked by reading no more than one row beyond), a
+    single window computes the sums; otherwise the rows are range-partitioned.
     """
     exprs = [k.expr() for k in order]
+    if single_task_rows and fits(df, single_task_rows):
+        upto_all = Window.orderBy(*exprs).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select(*df.columns, *[F.sum(src).over(upto_all).alias(out) for out, src in sums.items()])
     ranged = (
         df.repartitionByRange(_partitions(df, partitions), *exprs)
         .sortWithinPartitions(*exprs)
@@ -89,6 +99,7 @@ def global_rank(
     rank_col: str,
     partitions: int | None = None,
     materialized: bool = False,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Gapped rank: 1 + the number of rows strictly ahead in ``order``; full ties share a rank.
 
@@ -102,7 +113,7 @@ def global_rank(
     if not materialized:
         df = df.checkpoint(eager=True)
     keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = running_totals(keys, order, {"_upto": "_ties"}, partitions)
+    ranked = running_totals(keys, order, {"_upto": "_ties"}, partitions, single_task_rows)
     ranked = ranked.select(
         *[F.col(c).alias(f"_rk_{c}") for c in cols],
         (F.col("_upto") - F.col("_ties") + F.lit(1)).alias(rank_col),
@@ -134,6 +145,6 @@ def dense_rank_global(
             F.col(column).alias("_dv"), F.row_number().over(Window.orderBy(key.expr())).cast("bigint").alias(rank_col)
         )
         return df.join(F.broadcast(ranked), F.col(column) == F.col("_dv"), "left").drop("_dv")
-    ranked = running_totals(values.withColumn("_one", F.lit(1)), [key], {rank_col: "_one"})
+    ranked = running_totals(values.withColumn("_one", F.lit(1)), [key], {rank_col: "_one"}, single_task_rows=0)
     ranked = ranked.select(F.col(column).alias("_dv"), F.col(rank_col).cast("bigint").alias(rank_col))
     return df.join(ranked, F.col(column) == F.col("_dv"), "left").drop("_dv")
