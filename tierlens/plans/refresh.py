@@ -8,6 +8,9 @@ re-running the item-level work once per output.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,20 @@ from tierlens.sources.tables import load_tables
 
 REPORT_RELATIONS = ("seller_risk_scorecard", "revenue_concentration", "category_risk", "seller_correlation", "order_facts")
 
+# Result writes submitted at once; Spark runs jobs from several threads side by side.
+CONCURRENT_WRITES = 4
+
+
+def _write_all(root: str, run_id: str, outputs: Mapping[str, Output]) -> None:
+    """Write every output of a run, several jobs at a time; any failure raises before the commit."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [
+            pool.submit(snapshot.write_relation, snapshot.run_path(root, run_id, name), out)
+            for name, out in outputs.items()
+        ]
+        for f in futures:
+            f.result()
+
 
 def _write_facts_first(model: RiskModel, root: str, run_id: str) -> None:
     path = snapshot.run_path(root, run_id, "order_facts")
@@ -35,8 +52,7 @@ def publish_report_marts(model: RiskModel, root: str) -> DataFrame:
     run_id = snapshot.new_run_id()
     _write_facts_first(model, root, run_id)
     rels = model.relations()
-    for name in REPORT_RELATIONS[:-1]:
-        snapshot.write_relation(snapshot.run_path(root, run_id, name), Output(rels[name]))
+    _write_all(root, run_id, {name: Output(rels[name]) for name in REPORT_RELATIONS[:-1]})
     snapshot.commit(spark, root, run_id, list(REPORT_RELATIONS))
     return snapshot.published_counts(spark, root, run_id, list(REPORT_RELATIONS))
 
@@ -86,8 +102,7 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str =
     rels = model.relations()
     outputs = {name: Output(df) for name, df in refresh_outputs(model).items()}
     outputs.update({name: Output(rels[name]) for name in REPORT_RELATIONS[:-1]})
-    for name, out in outputs.items():
-        snapshot.write_relation(snapshot.run_path(root, run_id, name), out)
+    _write_all(root, run_id, outputs)
     names = [*outputs, "order_facts"]
     snapshot.commit(spark, root, run_id, names)
     return snapshot.published_counts(spark, root, run_id, names)
