@@ -15,6 +15,8 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 
     ``totals`` must be a global aggregate (``df.agg(...)`` without grouping), which always has
-    exactly one row, so the broadcast is bounded and no row is multiplied.
+    exactly one row, so the broadcast is bounded and every row of ``df`` matches exactly once on
+    the constant key.
     """
-    return df.join(F.broadcast(totals), how="cross")
+    keyed = totals.withColumn("_one_row", F.lit(1))
+    return df.withColumn("_one_row", F.lit(1)).join(F.broadcast(keyed), "_one_row").drop("_one_row")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.functions.exact import ratio, units
+from tierlens.functions.joins import attach_totals
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -42,7 +43,7 @@ def check_row_counts(
     for name in order:
         counted = _count(relations[name])
         if name in expected:
-            counted = counted.join(F.broadcast(expected[name]), how="cross")
+            counted = attach_totals(counted, expected[name])
         else:
             counted = counted.withColumn("e", F.lit(None).cast("bigint"))
         parts.append(counted.select(F.lit(name).alias("relation"), F.col("n").alias("row_count"), F.col("e").alias("expected_count")))
@@ -114,7 +115,7 @@ def check_revenue_reconciliation(
 
     def mart(name: str, df: DataFrame, source: DataFrame) -> DataFrame:
         total = df.agg(_whole_units(F.sum(units(F.col("total_revenue"), 2))).alias("mart_revenue"))
-        return total.join(F.broadcast(source), how="cross").select(
+        return attach_totals(total, source).select(
             F.lit(name).alias("relation"), "mart_revenue", "source_revenue"
         )
 
