@@ -117,8 +117,10 @@ def remove_repeats(
 
     found = sources.mapInArrow(_merged(minimisers), "bucket long, doc_id long")
     repeated = found.groupBy("bucket").agg(F.count("*").alias("places")).where("places > 1")
+    # The negated key gives both sides a shuffle of their own, so that Spark can split a hot bucket.
+    repeated = repeated.select(F.bitwise_not("bucket").alias("negated"), "places")
     marks = (
-        found.join(repeated, "bucket")
+        found.join(repeated, F.bitwise_not("bucket") == F.col("negated"))
         .groupBy("doc_id")
         .agg(
             F.collect_set("bucket").alias("buckets"),
@@ -133,6 +135,8 @@ def remove_repeats(
         def rows():
             for batch in batches:
                 for doc, text, buckets, crowds in zip(batch.column("doc_id").to_pylist(), _texts(batch), *(batch.column(c).to_pylist() for c in ("buckets", "crowds"))):
+                    if buckets is None:
+                        continue
                     units, wanted, crowds = method.units(text), set(buckets), set(crowds)
                     for at, lowest, _ in window_minimisers(units.codes, window, gram):
                         for start, length in runs(lowest, window - gram + 1):
@@ -144,10 +148,9 @@ def remove_repeats(
         return in_batches(rows(), packed_schema, lambda r: len(r[2]) + 40)
 
     strings = (
-        marked.where("buckets is not null")
-        .mapInArrow(pack, "bucket long, crowd boolean, packed binary, windows int, doc_id long, start int")
-        .groupBy("bucket", "crowd", "packed", "windows")
-        .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first"))
+        marked.mapInArrow(pack, "bucket long, crowd boolean, packed binary, windows int, doc_id long, start int")
+        .groupBy("bucket", "packed", "windows")
+        .agg(F.max("crowd").alias("crowd"), F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first"))
         .select("bucket", "crowd", "packed", "windows", "places", "first.*")
     )
     stays_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
