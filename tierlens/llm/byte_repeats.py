@@ -50,15 +50,13 @@ def _words(text: np.ndarray) -> np.ndarray:
     return x
 
 
-def _ranks(*keys: np.ndarray) -> np.ndarray:
+def _ranks(first: np.ndarray, *more: np.ndarray) -> np.ndarray:
     """Dense ranks of rows by their keys, the first key first."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for k in keys:
-        new[1:] |= k[order][1:] != k[order][:-1]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(new)
-    return ranks
+    order = np.argsort(first)
+    ordered = first[order]
+    ranks = np.zeros(len(order), np.int64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return _ranks((ranks << 32) | _ranks(more[0]), *more[1:]) if more else ranks
 
 
 def cover_ranks(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
@@ -75,31 +73,39 @@ def cover_ranks(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     return at
 
 
-def sorted_suffixes(text: np.ndarray, places: np.ndarray, group: np.ndarray, words: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places by group and then by suffix, and which of them share group and leading bytes with the one before."""
-    _, ahead = difference_cover(PERIOD)
-    residue = places % PERIOD
-    leading = [group, *(words[places + i] for i in range(0, PERIOD, 8))]
-    order = np.lexsort((ranks[places + ahead[residue, residue]], *leading[::-1]))
-    tied = np.ones(len(order), bool)
-    tied[:1] = False
-    for k in leading:
-        tied[1:] &= k[order][1:] == k[order][:-1]
-    places = places[order]
-    mixed = np.flatnonzero(tied[1:] & (places[1:] % PERIOD != places[:-1] % PERIOD)) + 1
-    if len(mixed):  # ties between different residues need the distance that suits each pair
-        firsts = np.flatnonzero(~tied)
-        ends = np.append(firsts[1:], len(places))
-
-        def compare(a: int, b: int) -> int:
-            d = ahead[a % PERIOD, b % PERIOD]
-            return int(ranks[a + d]) - int(ranks[b + d])
-
-        for i in np.unique(np.searchsorted(firsts, mixed, "right") - 1):
-            part = slice(firsts[i], ends[i])
-            by_suffix = sorted(range(part.start, part.stop), key=cmp_to_key(lambda x, y: compare(places[x], places[y])))
-            places[part], order[part] = places[by_suffix], order[by_suffix]
-    return order, tied
+class SuffixOrder:
+    """Sorts the suffixes of a block that start at given places, one bucket of them at a time.
+
+    group: which strings can hold equal windows; only suffixes of one group are compared.
+    """
+
+    def __init__(self, text: np.ndarray, depth: int):
+        self.words = _words(text)
+        self.ranks = cover_ranks(text, self.words, depth)
+        _, self.ahead = difference_cover(PERIOD)
+
+    def aligned(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Order of suffixes whose equals have the same residue: the next sampled one is as far off."""
+        residue = places % PERIOD
+        return np.argsort(_ranks(group * PERIOD + residue, self.words[places], self.ranks[places + self.ahead[residue, residue]]))
+
+    def any(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Order of any suffixes; ties between different residues are settled pair by pair."""
+        leading = _ranks(group, *(self.words[places + i] for i in range(0, PERIOD, 8)))
+        residue = places % PERIOD
+        order = np.argsort(_ranks(leading, self.ranks[places + self.ahead[residue, residue]]))
+        edges = np.flatnonzero(np.diff(leading[order], prepend=-1, append=-1))
+        turns = np.append(0, np.cumsum(np.diff(residue[order]) != 0))
+
+        def compare(i: int, j: int) -> int:
+            a, b = places[i], places[j]
+            d = self.ahead[a % PERIOD, b % PERIOD]
+            return int(self.ranks[a + d] - self.ranks[b + d])
+
+        for at in np.flatnonzero(turns[edges[1:] - 1] != turns[edges[:-1]]):
+            tie = slice(edges[at], edges[at + 1])
+            order[tie] = sorted(order[tie], key=cmp_to_key(compare))
+        return order
 
 
 class Bytes(Units):
@@ -135,39 +141,44 @@ class LoneBytes(Method):
         buckets = np.array([b for b, _ in rows])
         strings, windows, times, docs, starts = zip(*(r for _, r in rows), strict=True)
         windows = np.array(windows)
-        base, text = self._laid_out(buckets, strings)
-        words = _words(text)
-        ranks = cover_ranks(text, words, self.window)
+        base, text, periodic = self._laid_out(buckets, strings)
+        suffixes = SuffixOrder(text, self.window)
         raw = text.tobytes()
         group = np.cumsum(np.append(0, buckets[1:] != buckets[:-1]))
         ends = np.cumsum(windows)
         lone = np.repeat(np.array(times) == 1, windows)
         places = np.arange(ends[-1]) - np.repeat(ends - windows - base, windows)
         groups = np.repeat(group, windows)
-        edges = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        at = 0
-        while at < len(places):  # whole buckets, of about BUCKET suffixes together
-            i = np.searchsorted(edges, at + BUCKET)
-            end = int(edges[i]) if i < len(edges) else len(places)
-            order, tied = sorted_suffixes(text, places[at:end], groups[at:end], words, ranks)
-            order += at
-            pairs = np.flatnonzero(tied)
-            a, b = places[order[pairs - 1]].tolist(), places[order[pairs]].tolist()
-            w = self.window
-            equal = pairs[np.fromiter((raw[x : x + w] == raw[y : y + w] for x, y in zip(a, b, strict=True)), bool, len(pairs))]
-            lone[order[equal]] = False
-            lone[order[equal - 1]] = False
-            at = end
+        mixed = np.isin(groups, group[periodic])
+        for some, sort in ((~mixed, suffixes.aligned), (mixed, suffixes.any)):
+            chosen = np.flatnonzero(some)
+            for part in _whole_groups(chosen, groups[chosen]):
+                order = part[sort(places[part], groups[part])]
+                a, b = self._equal(raw, suffixes.words, places, groups, order)
+                lone[a] = False
+                lone[b] = False
         for first, end, doc, start in zip((ends - windows).tolist(), ends.tolist(), docs, starts, strict=True):
             change = np.flatnonzero(np.diff(np.concatenate(([False], lone[first:end], [False])))).tolist()
             for x, y in zip(change[::2], change[1::2], strict=True):
                 yield doc, start + x, y - x
 
-    def _laid_out(self, buckets: np.ndarray, strings: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Where each string starts in the block's text, and that text.
-
-        The gram that a bucket's strings share gets the same residue in all of them, so equal
-        windows mostly do, too, and their ties are settled without pairwise comparison.
+    def _equal(self, raw: bytes, words: np.ndarray, places: np.ndarray, groups: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbours in the order whose windows are equal."""
+        a, b = order[:-1], order[1:]
+        same = groups[a] == groups[b]
+        a, b = a[same], b[same]
+        for i in {0, max(0, self.window // 2 - 4), self.window - 8} if self.window >= 8 else ():
+            same = words[places[a] + i] == words[places[b] + i]
+            a, b = a[same], b[same]
+        w = self.window
+        same = np.fromiter((raw[x : x + w] == raw[y : y + w] for x, y in zip(places[a].tolist(), places[b].tolist(), strict=True)), bool, len(a))
+        return a[same], b[same]
+
+    def _laid_out(self, buckets: np.ndarray, strings: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each string starts in the block's text, that text, and which strings are periodic.
+
+        The gram that a bucket's strings share gets the same residue in all of them. Equal windows
+        then do, too, unless a string holds that gram more than once.
         """
         sizes = np.array([len(s) for s in strings])
         starts = np.cumsum(sizes) - sizes
@@ -175,19 +186,30 @@ class LoneBytes(Method):
         hashes = gram_hashes(joined, self.gram).view(np.int64)
         owner = np.repeat(np.arange(len(strings)), sizes)[: len(hashes)]
         hits = np.flatnonzero(hashes == buckets[owner])
-        found, first = np.unique(owner[hits], return_index=True)
+        found, first, times = np.unique(owner[hits], return_index=True, return_counts=True)
         shift = np.zeros(len(strings), np.int64)
         shift[found] = -(hits[first] - starts[found]) % PERIOD
         slots = (sizes + 2 * PERIOD - 1) // PERIOD * PERIOD
         base = np.cumsum(slots) - slots + shift
         text = np.zeros(int(slots.sum()) + self.window + 4 * PERIOD, np.uint8)
         text[np.arange(len(joined)) + np.repeat(base - starts, sizes)] = joined
-        return base, text
+        return base, text, found[times > 1]
 
     def lone_window_stays(self, occurrences: Column) -> Column:
         return occurrences == 1
 
 
+def _whole_groups(chosen: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut the chosen suffixes, which come by group, into buckets of about BUCKET without splitting groups."""
+    edges = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+    at = 0
+    while at < len(chosen):
+        i = np.searchsorted(edges, at + BUCKET)
+        end = int(edges[i]) if i < len(edges) else len(chosen)
+        yield chosen[at:end]
+        at = end
+
+
 def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
     """Drop each byte covered by a string of ``window`` bytes that also starts anywhere else.
 
