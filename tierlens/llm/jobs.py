@@ -6,21 +6,70 @@ result. Tokenizer files come from ``tokenizer_dir``, by default the folder in TO
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
-from tierlens.llm.byte_repeats import remove_repeated_bytes
-from tierlens.llm.word_repeats import remove_repeated_words
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierlens.llm import byte_bpe, byte_repeats, hamming_search, language, packing, quality_ranker, quality_rules, simhash, word_repeats
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def fold(parts: int) -> Column:
+    """A document's part, 0 to parts - 1, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words and those in passages of 20 words that appeared before."""
-    return remove_repeated_words(read(spark, data_dir, "documents"))
+    return word_repeats.remove_repeated_words(read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences of up to 4096 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode()
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest others, by sign code, of every embedding whose id is divisible by 20."""
+    codes = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where("id % 20 = 0"))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures, failed rules and verdict of every document."""
+    return quality_rules.apply_policy(quality_rules.rule_ledger(read(spark, data_dir, "documents")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read(spark, data_dir, "documents"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and those in passages of 400 bytes that appear anywhere else."""
-    return remove_repeated_bytes(read(spark, data_dir, "documents"))
+    return byte_repeats.remove_repeated_bytes(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning."""
+    return language.identify_languages(read(spark, data_dir, "documents"), fold(3) == 1)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; labels of a fifth of them are held out from learning."""
+    return quality_ranker.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), fold(5) == 0)
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digests of each document's byte-level tokens, and of what they decode to."""
+    return byte_bpe.encode_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
