@@ -20,7 +20,7 @@ from tierlens.llm.repeats import in_batches
 from tierlens.llm.word_tokens import encoded_documents
 
 #: Examples among which each step chooses.
-POOL = 512
+POOL = 128
 
 
 @dataclass(frozen=True)

@@ -2,38 +2,81 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000
+REMEMBERED = 600_000
 
 
 class WordTokenizer:
-    """Ids of a text, for tokenizers whose result for a text joins those of its words.
+    """Ids of a text, for tokenizers that drop white space and mark the last token of each piece.
 
-    That holds for tokenizers that drop white space. Ids come as little-endian unsigned 32-bit
-    numbers, without special tokens.
+    There the ids of a text are those of its words. Ids come as little-endian unsigned 32-bit numbers,
+    without special tokens.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        suffix = parts["model"]["end_of_word_suffix"]
+        split = next(x for x in parts["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
+        self.pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, word: str) -> list[str]:
+        """The pieces the tokenizer splits a word into; none if that isn't certain without it."""
+        small = word.lower()
+        if small.isalpha():
+            return [small]
+        return self.pieces(small) if small.isascii() and "<|" not in word else []
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode new words by their pieces, of which many are known when a word isn't.
+
+        New pieces are encoded as one text, which is much cheaper than one by one.
+        """
+        words = [w.decode("utf-8", "replace") for w in new]
+        split = [self._pieces(w) for w in words]
+        fresh = list({p for pieces in split for p in pieces}.difference(self.parts))
+        ids = self._ids([" ".join(fresh)])[0]
+        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+        if len(ends) == len(fresh):
+            packed = ids.tobytes()
+            self.parts |= {p: packed[4 * a : 4 * b] for p, a, b in zip(fresh, [0, *ends], ends, strict=False)}
+        parts, rest = self.parts, []
+        for i, pieces in enumerate(split):
+            found = [parts.get(p) for p in pieces]
+            if found and None not in found:
+                self.known[new[i]] = found[0] if len(found) == 1 else b"".join(found)
+            else:
+                rest.append(i)
+        for i, found in zip(rest, self._ids([words[i] for i in rest]) if rest else (), strict=True):
+            self.known[new[i]] = found.tobytes()
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, found in zip(new, encoded, strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                self.parts.clear()
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            self._learn(list({words[i] for i in missing}))
+            for i in missing:
+                found[i] = self.known[words[i]]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
