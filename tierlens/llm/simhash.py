@@ -87,7 +87,8 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowded: int = CROWDED) -
     if distance not in (2, 4, 6):
         raise ValueError("distance must be 2, 4 or 6 bits")
     masks = F.array(*(F.lit(_signed(sum(0xFF << (8 * p) for p in positions))) for positions in combinations(range(8), 8 - distance)))
-    listed = prints.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each row becomes 70, so few partitions would spill
+    listed = prints.repartition(spread, "fingerprint").select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
     groups = (
         listed.groupBy("key")
         .agg(F.count("*").alias("members"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.bit_xor(F.xxhash64("fingerprint")).alias("content"))
