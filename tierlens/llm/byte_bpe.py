@@ -24,7 +24,7 @@ from tierlens.llm.repeats import in_batches
 PIECES = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 NONE = 1 << 62
 
 

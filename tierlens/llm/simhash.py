@@ -88,7 +88,7 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowded: int = CROWDED) -
         raise ValueError("distance must be 2, 4 or 6 bits")
     masks = F.array(*(F.lit(_signed(sum(0xFF << (8 * p) for p in positions))) for positions in combinations(range(8), 8 - distance)))
     spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each row becomes 70, so few partitions would spill
-    listed = prints.repartition(spread, "fingerprint").select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
+    listed = prints.repartition(spread, F.xxhash64("fingerprint")).select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"))
     groups = (
         listed.groupBy("key")
         .agg(F.count("*").alias("members"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.bit_xor(F.xxhash64("fingerprint")).alias("content"))
@@ -98,7 +98,7 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowded: int = CROWDED) -
         .checkpoint()
     )
     pairs = groups.where("members = 2").where(_apart(F.col("a"), F.col("b")) <= distance).select("a", "b")
-    larger = listed.join(groups.where("members > 2").select("met", "members"), F.col("key") == F.col("met"))
+    larger = listed.join(groups.where("members > 2").select("met", "members").hint("merge"), F.col("key") == F.col("met"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 class WordTokenizer:
