@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,33 +21,31 @@ def _tied_rows(n=400, seed=7):
 def test_global_rank_equals_plain_window(spark):
     df = spark.createDataFrame(_tied_rows(), "id string, a int, b int, c int")
     order = [asc("a"), asc("b", nulls_last=True), desc("c")]
-    got = {r.id: r.rk for r in global_rank(df, order, "rk", partitions=5, single_task_rows=0).collect()}
-    small = {r.id: r.rk for r in global_rank(df, order, "rk").collect()}
+    got = {r.id: r.rk for r in global_rank(df, order, "rk", partitions=5).collect()}
     w = Window.orderBy(F.col("a").asc(), F.col("b").asc_nulls_last(), F.col("c").desc())
     want = {r.id: r.rk for r in df.select("id", F.rank().over(w).alias("rk")).collect()}
     assert got == want
-    assert small == want
 
 
 def test_running_totals_equal_cumulative_sum(spark):
     rows = [(f"id{i:04d}", v) for i, v in enumerate(random.Random(3).choices(range(0, 50), k=300))]
     df = spark.createDataFrame(rows, "id string, v long")
-    ranged = running_totals(df, [desc("v"), asc("id")], {"cum": "v"}, partitions=4, single_task_rows=0)
+    ranged = running_totals(df, [desc("v"), asc("id")], {"cum": "v"}, partitions=4)
     got = {r.id: r.cum for r in ranged.collect()}
-    small = {r.id: r.cum for r in running_totals(df, [desc("v"), asc("id")], {"cum": "v"}).collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     total, want = 0, {}
     for rid, v in ordered:
         total += v
         want[rid] = total
     assert got == want
-    assert small == want
 
 
 def test_dense_rank_has_no_gaps(spark):
-    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 3), ("d", 7), ("e", None)], "id string, v int")
+    df = spark.createDataFrame([("a", D(3)), ("b", D(1)), ("c", D(3)), ("d", D(7)), ("e", None)], "id string, v decimal(3,2)")
     got = {r.id: r.dr for r in dense_rank_global(df, "v", "dr").collect()}
     assert got == {"a": 2, "b": 1, "c": 2, "d": 3, "e": None}
+    with pytest.raises(TypeError):
+        dense_rank_global(df.withColumn("v", F.col("v").cast("long")), "v", "dr")
 
 
 def test_pareto_ties(spark):

@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join helpers that broadcast only what has a fixed size."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 

@@ -1,8 +1,7 @@
 """Global orderings computed without a single-partition window.
 
-An unpartitioned ``Window`` moves every row to one task, which is only acceptable for a size-checked
-small input (``SINGLE_TASK_ROWS``). Beyond that the rows are range-partitioned on the sort key, each range is summed locally, and the per-range totals (one row per range,
-so bounded by the partition count) are prefix-summed and broadcast back as offsets.
+Rows are range-partitioned on the sort key, each range is summed locally, and the per-range totals
+(one row per range, so bounded by the partition count) are prefix-summed and broadcast back as offsets.
 
 The range bounds come from sampling, so the partitioned data is checkpointed to the session's
 checkpoint folder before the range ids are used twice; that also cuts the lineage, so a lost
@@ -16,15 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from tierlens.functions.joins import fits
+from pyspark.sql.types import DecimalType
 
 _RANGE = "_range_id"
 
-# Up to this many rows, an ordering is computed in one window: one task sorting at most this many
-# rows is cheaper than range partitioning. Beyond it the range-partitioned path is used.
-SINGLE_TASK_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -60,19 +54,13 @@ def running_totals(
     order: Sequence[SortKey],
     sums: Mapping[str, str],
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add inclusive running sums over a global order.
 
     ``sums`` maps each output column to the numeric column it accumulates. The order should be
-    total (unique keys); rows tied on every key get an arbitrary but consistent order. When ``df``
-    has at most ``single_task_rows`` rows (checked by reading no more than one row beyond), a
-    single window computes the sums; otherwise the rows are range-partitioned.
+    total (unique keys); rows tied on every key get an arbitrary but consistent order.
     """
     exprs = [k.expr() for k in order]
-    if single_task_rows and fits(df, single_task_rows):
-        upto_all = Window.orderBy(*exprs).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(*df.columns, *[F.sum(src).over(upto_all).alias(out) for out, src in sums.items()])
     ranged = (
         df.repartitionByRange(_partitions(df, partitions), *exprs)
         .sortWithinPartitions(*exprs)
@@ -99,7 +87,6 @@ def global_rank(
     rank_col: str,
     partitions: int | None = None,
     materialized: bool = False,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Gapped rank: 1 + the number of rows strictly ahead in ``order``; full ties share a rank.
 
@@ -113,7 +100,7 @@ def global_rank(
     if not materialized:
         df = df.checkpoint(eager=True)
     keys = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = running_totals(keys, order, {"_upto": "_ties"}, partitions, single_task_rows)
+    ranked = running_totals(keys, order, {"_upto": "_ties"}, partitions)
     ranked = ranked.select(
         *[F.col(c).alias(f"_rk_{c}") for c in cols],
         (F.col("_upto") - F.col("_ties") + F.lit(1)).alias(rank_col),
@@ -122,29 +109,22 @@ def global_rank(
     return df.join(ranked, cond, "left").drop(*[f"_rk_{c}" for c in cols])
 
 
-def dense_rank_global(
-    df: DataFrame,
-    column: str,
-    rank_col: str,
-    ascending: bool = True,
-    max_broadcast_rows: int = 100_000,
-) -> DataFrame:
-    """Dense rank of ``column`` over the whole DataFrame: 1 + distinct smaller values.
+# A decimal of this many digits has at most 100,000 distinct values from zero up.
+DENSE_DIGITS = 5
+
 
-    The input is checkpointed first so that the size check and the join read materialised rows.
-    When the distinct values number at most ``max_broadcast_rows`` (always true for short
-    decimals such as rates and scores), they are numbered in one window over that bounded set
-    and broadcast back. Beyond the bound they are ranked with ``running_totals`` and joined back
-    with a shuffle.
+def dense_rank_global(df: DataFrame, column: str, rank_col: str, ascending: bool = True) -> DataFrame:
+    """Dense rank of a non-negative short decimal ``column``: 1 + distinct smaller values; NULL stays NULL.
+
+    The type bounds the number of distinct values, so they are numbered in one window and broadcast
+    back. Wider types, which have no such bound, are refused.
     """
-    df = df.checkpoint(eager=True)
+    kind = df.schema[column].dataType
+    if not isinstance(kind, DecimalType) or kind.precision > DENSE_DIGITS:
+        raise TypeError(f"{column} must be a decimal of at most {DENSE_DIGITS} digits, not {kind.simpleString()}")
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    key = SortKey(column, ascending, False)
-    if fits(values, max_broadcast_rows):
-        ranked = values.select(
-            F.col(column).alias("_dv"), F.row_number().over(Window.orderBy(key.expr())).cast("bigint").alias(rank_col)
-        )
-        return df.join(F.broadcast(ranked), F.col(column) == F.col("_dv"), "left").drop("_dv")
-    ranked = running_totals(values.withColumn("_one", F.lit(1)), [key], {rank_col: "_one"}, single_task_rows=0)
-    ranked = ranked.select(F.col(column).alias("_dv"), F.col(rank_col).cast("bigint").alias(rank_col))
-    return df.join(ranked, F.col(column) == F.col("_dv"), "left").drop("_dv")
+    ranked = values.select(
+        F.col(column).alias("_dv"),
+        F.row_number().over(Window.orderBy(SortKey(column, ascending).expr())).cast("bigint").alias(rank_col),
+    )
+    return df.join(F.broadcast(ranked), F.col(column) == F.col("_dv"), "left").drop("_dv")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tierlens.operators.sellers import METRIC_COLUMNS
 SCORECARD_COLUMNS = (*METRIC_COLUMNS, "risk_tier", "revenue_share_pct", "revenue_at_risk", "risk_rank")
 
 
-def _dec(value) -> Column:
+def _dec(value: Decimal | float) -> Column:
+    value = Decimal(str(value))
     return F.lit(value).cast(f"decimal(5,{max(2, -value.as_tuple().exponent)})")
 
 

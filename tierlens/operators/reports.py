@@ -194,7 +194,10 @@ def value_by_tier(facts: DataFrame, scorecard: DataFrame, start: Month = None, e
 
 def review_score_distribution(metrics: DataFrame, width: Decimal | float = Decimal("0.5")) -> DataFrame:
     """Histogram of non-NULL seller scores; a bin starts at the largest multiple of width not above."""
-    w = int(Decimal(str(width)) * 100)
+    hundredths = Decimal(str(width)) * 100
+    w = int(hundredths)
+    if w != hundredths or w <= 0:
+        raise ValueError(f"width must be a positive whole number of hundredths, not {width}")
     h = units(F.col("avg_review_score"), 2)
     start = ((h - h % F.lit(w)) / F.lit(100)).cast("decimal(3,2)")
     return (

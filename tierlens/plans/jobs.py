@@ -8,6 +8,8 @@ report's standard settings; the underlying operators take them explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,11 +115,9 @@ def order_facts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     root = root or snapshot.session_output_root(spark, "order_facts")
     facts = _model(spark, data_dir).order_facts_plan
-    snapshot.publish(spark, root, {"order_facts": Output(facts, ("order_year_month",))})
-    written = snapshot.read_published(spark, root, "order_facts")
-    return written.select(
-        *[F.col(c).cast("date").alias(c) if c == "order_year_month" else F.col(c) for c in fx.FACT_COLUMNS]
-    )
+    run_id = snapshot.new_run_id()
+    snapshot.publish(spark, root, {"order_facts": Output(facts, ("order_year_month",))}, run_id)
+    return snapshot.read_back(snapshot.run_path(root, run_id, "order_facts"), facts)
 
 
 # Seller grain and marts
@@ -176,7 +176,7 @@ def approx_threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _shared(spark, data_dir)
-    return checks.check_row_counts(m.relations(), m.tables["shop_orders"], m.tables["order_reviews"])
+    return checks.check_row_counts(m.base_relations(), m.tables["shop_orders"], m.tables["order_reviews"])
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_same_day_not_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_same_day_not_late(_model(spark, data_dir).seller_facts)
+    return checks.check_same_day_not_late(fx.delivery_metrics(_model(spark, data_dir).stg_orders))
 
 
 def check_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +220,8 @@ def check_share_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_share_total(_model(spark, data_dir).seller_risk_scorecard)
 
 
-def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_category_shares(_shared(spark, data_dir).category_risk)
+def check_category_shares(spark: SparkSession, data_dir: str, tol: Decimal | float = Decimal("0.01")) -> DataFrame:
+    return checks.check_category_shares(_shared(spark, data_dir).category_risk, tol)
 
 
 def check_pareto_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,21 +269,21 @@ def value_by_tier(spark: SparkSession, data_dir: str, start=None, end=None) -> D
     return reports.value_by_tier(m.seller_facts, tiers, start, end)
 
 
-def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_score_distribution(_model(spark, data_dir).seller_metrics)
+def review_score_distribution(spark: SparkSession, data_dir: str, width: Decimal | float = Decimal("0.5")) -> DataFrame:
+    return reports.review_score_distribution(_model(spark, data_dir).seller_metrics, width)
 
 
 def late_rate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_rate_distribution(_model(spark, data_dir).seller_metrics)
 
 
-def pareto_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.pareto_thresholds(_model(spark, data_dir).revenue_concentration)
+def pareto_thresholds(spark: SparkSession, data_dir: str, targets: Sequence[int] = (50, 80)) -> DataFrame:
+    return reports.pareto_thresholds(_model(spark, data_dir).revenue_concentration, targets)
 
 
-def top_pareto_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pareto_by_tier(spark: SparkSession, data_dir: str, top_pct: int | Decimal = 20) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.top_pareto_by_tier(m.revenue_concentration, marts.risk_tier(m.seller_metrics, m.thresholds))
+    return reports.top_pareto_by_tier(m.revenue_concentration, marts.risk_tier(m.seller_metrics, m.thresholds), top_pct)
 
 
 def top_sellers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
@@ -295,8 +295,10 @@ def review_by_late_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_by_late_band(_model(spark, data_dir).seller_correlation)
 
 
-def late_but_well_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_but_well_reviewed(_model(spark, data_dir).seller_correlation)
+def late_but_well_reviewed(
+    spark: SparkSession, data_dir: str, late: Decimal | float = Decimal("0.20"), score: Decimal | float = Decimal("4.0")
+) -> DataFrame:
+    return reports.late_but_well_reviewed(_model(spark, data_dir).seller_correlation, late, score)
 
 
 def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,17 @@ class RiskModel:
         seller-metrics checkpoint and once for its own fact branch. Call before reading relations.
         """
         self.pin("order_facts", self.order_facts_plan.checkpoint(eager=True))
+        self.pin("seller_facts", self.order_facts)
         return self
 
     @cached_property
     def seller_facts(self) -> DataFrame:
-        """The order facts the seller roll-up reads (the full facts, so every consumer shares one plan)."""
-        return self.order_facts
+        """Order facts without category and region, which no seller figure needs.
+
+        They are built without reading products or customers; once the full facts are stored
+        (``share_facts``), those are read instead.
+        """
+        return fx.order_facts(self.stg_orders, fx.order_item_summary(self.stg_order_items), self.stg_reviews, lateness=self.lateness)
 
     # Seller grain
     @cached_property
@@ -138,8 +143,8 @@ class RiskModel:
     def seller_correlation(self) -> DataFrame:
         return marts.seller_correlation(self.seller_metrics)
 
-    def relations(self) -> dict[str, DataFrame]:
-        """The eleven named relations exposed for ad-hoc SQL."""
+    def base_relations(self) -> dict[str, DataFrame]:
+        """The staging and intermediate relations, without starting work on the marts."""
         return {
             "stg_reviews": self.stg_reviews,
             "stg_orders": self.stg_orders,
@@ -148,6 +153,12 @@ class RiskModel:
             "stg_sellers": self.stg_sellers,
             "order_facts": self.order_facts,
             "seller_metrics": self.seller_metrics,
+        }
+
+    def relations(self) -> dict[str, DataFrame]:
+        """The eleven named relations exposed for ad-hoc SQL."""
+        return {
+            **self.base_relations(),
             "seller_risk_scorecard": self.seller_risk_scorecard,
             "revenue_concentration": self.revenue_concentration,
             "category_risk": self.category_risk,

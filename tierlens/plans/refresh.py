@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierlens.operators import audit, checks
 from tierlens.plans.model import RiskModel
@@ -40,8 +39,7 @@ def _write_all(root: str, run_id: str, outputs: Mapping[str, Output]) -> None:
 def _write_facts_first(model: RiskModel, root: str, run_id: str) -> None:
     path = snapshot.run_path(root, run_id, "order_facts")
     snapshot.write_relation(path, Output(model.order_facts_plan, ("order_year_month",)))
-    spark = model.order_facts_plan.sparkSession
-    written = spark.read.parquet(path).withColumn("order_year_month", F.col("order_year_month").cast("date"))
+    written = snapshot.read_back(path, model.order_facts_plan)
     model.pin("order_facts", written)
     model.pin("seller_facts", written)
 
@@ -54,7 +52,7 @@ def publish_report_marts(model: RiskModel, root: str) -> DataFrame:
     rels = model.relations()
     _write_all(root, run_id, {name: Output(rels[name]) for name in REPORT_RELATIONS[:-1]})
     snapshot.commit(spark, root, run_id, list(REPORT_RELATIONS))
-    return snapshot.published_counts(spark, root, run_id, list(REPORT_RELATIONS))
+    return snapshot.published_counts(root, run_id, {name: rels[name] for name in REPORT_RELATIONS})
 
 
 def refresh_outputs(model: RiskModel) -> dict[str, DataFrame]:
@@ -105,4 +103,4 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str =
     _write_all(root, run_id, outputs)
     names = [*outputs, "order_facts"]
     snapshot.commit(spark, root, run_id, names)
-    return snapshot.published_counts(spark, root, run_id, names)
+    return snapshot.published_counts(root, run_id, {**{n: out.df for n, out in outputs.items()}, "order_facts": model.order_facts})

@@ -42,8 +42,13 @@ def run_path(root: str, run_id: str, relation: str | None = None) -> str:
 
 
 def write_relation(path: str, out: Output) -> None:
-    """Write one relation to a folder of this run; the folder is new, so nothing is overwritten."""
-    writer = out.df.write.mode("errorifexists").format("parquet")
+    """Write one relation to a folder of this run; the folder is new, so nothing is overwritten.
+
+    Rows of one partition value are brought together first, so that it gets few files; adaptive
+    execution splits large values.
+    """
+    df = out.df.hint("rebalance", *out.partition_by) if out.partition_by else out.df
+    writer = df.write.mode("errorifexists").format("parquet")
     if out.partition_by:
         writer = writer.partitionBy(*out.partition_by)
     writer.save(path)
@@ -84,6 +89,11 @@ def read_published(spark: SparkSession, root: str, relation: str) -> DataFrame:
     return spark.read.parquet(run_path(root, run_id, relation))
 
 
+def read_back(path: str, written: DataFrame) -> DataFrame:
+    """Read what ``written`` was written to; its schema is known, so a relation without rows can be read, too."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
+
+
 def publish(spark: SparkSession, root: str, outputs: Mapping[str, Output], run_id: str | None = None) -> DataFrame:
     """Write ``outputs`` as one new snapshot and commit it; return rows written per relation.
 
@@ -93,15 +103,15 @@ def publish(spark: SparkSession, root: str, outputs: Mapping[str, Output], run_i
     for name, out in outputs.items():
         write_relation(run_path(root, run_id, name), out)
     commit(spark, root, run_id, list(outputs))
-    return published_counts(spark, root, run_id, list(outputs))
+    return published_counts(root, run_id, {name: out.df for name, out in outputs.items()})
 
 
-def published_counts(spark: SparkSession, root: str, run_id: str, relations: Sequence[str]) -> DataFrame:
+def published_counts(root: str, run_id: str, relations: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
-        spark.read.parquet(run_path(root, run_id, name))
+        read_back(run_path(root, run_id, name), df)
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .select(F.lit(name).alias("relation"), "row_count")
-        for name in relations
+        for name, df in relations.items()
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -72,7 +72,7 @@ class MissingColumnError(ValueError):
     """A raw file lacks a column the jobs need."""
 
 
-def _reader(spark: SparkSession, fmt: str):
+def _reader(spark: SparkSession, fmt: str, table: str):
     if fmt == "parquet":
         return spark.read.format("parquet")
     if fmt == "csv":
@@ -82,7 +82,7 @@ def _reader(spark: SparkSession, fmt: str):
             .option("header", True)
             .option("inferSchema", False)
             .option("encoding", "UTF-8")
-            .option("multiLine", True)
+            .option("multiLine", table == "order_reviews")  # free text; files of the others can be split
             .option("escape", '"')
         )
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
@@ -110,7 +110,7 @@ def read_table(
 ) -> DataFrame:
     """Read one raw table file or folder with the fixed columns of ``table``."""
     cols = columns if columns is not None else RAW_COLUMNS[table]
-    return typed(_reader(spark, fmt).load(path), cols, table)
+    return typed(_reader(spark, fmt, table).load(path), cols, table)
 
 
 def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:

@@ -11,6 +11,7 @@ store recomputes every order a micro-batch touches.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +29,20 @@ def _struct_type(table: str) -> str:
 
 
 def order_event_stream(
-    spark: SparkSession, folders: Mapping[str, str], files_per_trigger: int = 1
+    spark: SparkSession, folders: Mapping[str, str], files_per_trigger: int | None = None
 ) -> DataFrame:
     """Envelope stream over the order, line and review folders (keys 'orders', 'items', 'reviews').
 
     Each folder holds Parquet files of its raw table; files are taken oldest first,
-    ``files_per_trigger`` per source and micro-batch.
+    at most ``files_per_trigger`` per source and micro-batch if it is given.
     """
     parts = []
     for kind, table in STREAMED.items():
         schema = ", ".join(f"{c} {t}" for c, t in RAW_COLUMNS[table])
-        rows = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folders[kind])
-        )
+        reader = spark.readStream.schema(schema)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        rows = reader.parquet(folders[kind])
         cols = [F.col(c) for c, _ in RAW_COLUMNS[table]]
         envelope = [F.lit(kind).alias("kind")]
         for other, other_table in STREAMED.items():
@@ -57,12 +57,12 @@ def order_event_stream(
     return stream
 
 
-def apply_micro_batch(store: IncrementalRefresh, batch: DataFrame, batch_id: int) -> None:
-    """Split one envelope micro-batch by input and apply it to the store (idempotent per id)."""
+def apply_micro_batch(store: IncrementalRefresh, batch: DataFrame, batch_id: int, stream: str) -> None:
+    """Split one envelope micro-batch by input and apply it to the store, once per stream and id."""
     def of(kind: str) -> DataFrame:
         return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
-    store.apply(f"micro-{batch_id:012d}", of("orders"), of("items"), of("reviews"))
+    store.apply(f"micro-{stream}-{batch_id:012d}", of("orders"), of("items"), of("reviews"))
 
 
 def start_order_facts_stream(
@@ -70,7 +70,7 @@ def start_order_facts_stream(
     folders: Mapping[str, str],
     store: IncrementalRefresh,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query that keeps ``store``'s facts and scorecard current.
@@ -78,9 +78,11 @@ def start_order_facts_stream(
     With ``available_now`` the query processes the files present at start, in micro-batches,
     and stops; otherwise it keeps polling the folders.
     """
+    # Micro-batches are numbered from 0 for each checkpoint, so its location is part of their name.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     writer = (
         order_event_stream(spark, folders, files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: apply_micro_batch(store, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: apply_micro_batch(store, df, bid, stream))
         .option("checkpointLocation", checkpoint)
         .queryName("tierlens_order_facts")
     )
