@@ -26,8 +26,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score below the threshold learned from the labels."""
-    return good_documents(docs, read(spark, sf_dir, "labels"))
+    """Drop documents that score below the threshold learned from the labels.
+
+    It learns from the raw documents, because the rules have left hardly any bad ones in ``docs``.
+    """
+    return good_documents(docs, read(spark, sf_dir, "labels"), read(spark, sf_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
