@@ -84,13 +84,14 @@ def test_long_chain_is_one_component(spark):
     assert {(r.node, r.root) for r in connected_components(edges).collect()} == {(i, 0) for i in range(61)}
 
 
-def test_nearest_codes_equal_full_comparison(spark):
+@pytest.mark.parametrize("blocks", [{}, {"code_block": 20, "query_block": 3}])
+def test_nearest_codes_equal_full_comparison(spark, blocks):
     rng = random.Random(6)
     codes = clustered_codes(rng, 150)
     rows = [(i, signed(c)) for i, c in enumerate(codes)] + [(200 + i, signed(codes[0])) for i in range(30)]
     table = spark.createDataFrame([*rows, (None, 1), (999, None), rows[3]], "id long, code long")
     got = {}
-    for r in nearest_codes(table, table.where("id % 9 = 0"), k=5).collect():
+    for r in nearest_codes(table, table.where("id % 9 = 0"), k=5, **blocks).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.distance, r.neighbour_id))
     distance = lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count()
     expected = {}
