@@ -50,13 +50,27 @@ def _words(text: np.ndarray) -> np.ndarray:
     return x
 
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two that aren't negative; it sorts by the first, then by the second."""
+    return (first << int(second.max(initial=0)).bit_length()) | second
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in ascending order. Keys that leave room for their place are sorted with it,
+    which takes less than half the time."""
+    bits = len(keys).bit_length()
+    if keys.dtype != np.int64 or int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _ranks(first: np.ndarray, *more: np.ndarray) -> np.ndarray:
     """Dense ranks of rows by their keys, the first key first."""
-    order = np.argsort(first)
+    order = _order(first)
     ordered = first[order]
     ranks = np.zeros(len(order), np.int64)
     ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
-    return _ranks((ranks << 32) | _ranks(more[0]), *more[1:]) if more else ranks
+    return _ranks(_pair(ranks, _ranks(more[0])), *more[1:]) if more else ranks
 
 
 def cover_ranks(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
@@ -68,7 +82,7 @@ def cover_ranks(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     reach = PERIOD
     while reach < depth:  # a sampled position stays one when it moves by a multiple of the period
         after = np.minimum(sampled + reach, len(text) - 1)
-        at[sampled] = _ranks((at[sampled] << 32) | at[after]) + 1
+        at[sampled] = _ranks(_pair(at[sampled], at[after])) + 1
         reach *= 2
     return at
 
@@ -87,13 +101,14 @@ class SuffixOrder:
     def aligned(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Order of suffixes whose equals have the same residue: the next sampled one is as far off."""
         residue = places % PERIOD
-        return np.argsort(_ranks(group * PERIOD + residue, self.words[places], self.ranks[places + self.ahead[residue, residue]]))
+        leading = _ranks(_pair(group * PERIOD + residue, _ranks(self.words[places])))
+        return _order(_pair(leading, self.ranks[places + self.ahead[residue, residue]]))
 
     def any(self, places: np.ndarray, group: np.ndarray) -> np.ndarray:
         """Order of any suffixes; ties between different residues are settled pair by pair."""
         leading = _ranks(group, *(self.words[places + i] for i in range(0, PERIOD, 8)))
         residue = places % PERIOD
-        order = np.argsort(_ranks(leading, self.ranks[places + self.ahead[residue, residue]]))
+        order = _order(_pair(leading, self.ranks[places + self.ahead[residue, residue]]))
         edges = np.flatnonzero(np.diff(leading[order], prepend=-1, append=-1))
         turns = np.append(0, np.cumsum(np.diff(residue[order]) != 0))
 

@@ -48,20 +48,32 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     return x
 
 
-def window_minimisers(units: np.ndarray, window: int, gram: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first window, minimiser of each window, minimiser of each gram that is one), by segments.
+def _segments(units: np.ndarray, window: int, gram: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first window, gram hashes, smallest hash of each window), by segments.
 
-    Segments bound the memory that a very long document takes. A gram near a segment's end may be
-    reported by both neighbours.
+    Segments bound the memory that a very long document takes.
     """
     last = len(units) - window + 1
     for at in range(0, last, SEGMENT):
         hashes = gram_hashes(units[at : min(at + SEGMENT, last) + window - 1], gram)
-        width = window - gram + 1
-        lowest = _sliding(hashes, width, np.minimum)
-        edge = np.zeros(width - 1, np.uint64)
-        reached = _sliding(np.concatenate([edge, lowest, edge]), width, np.maximum)
-        yield at, lowest.view(np.int64), hashes[hashes == reached].view(np.int64)
+        yield at, hashes, _sliding(hashes, window - gram + 1, np.minimum)
+
+
+def window_minimisers(units: np.ndarray, window: int, gram: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(first window, minimiser of each window), by segments."""
+    for at, _, lowest in _segments(units, window, gram):
+        yield at, lowest.view(np.int64)
+
+
+def gram_minimisers(units: np.ndarray, window: int, gram: int) -> Iterator[np.ndarray]:
+    """The hash of each gram that is the minimiser of a window, once for each place.
+
+    A gram near a segment's end may be reported by both neighbours.
+    """
+    edge = np.zeros(window - gram, np.uint64)
+    for _, hashes, lowest in _segments(units, window, gram):
+        reached = _sliding(np.concatenate([edge, lowest, edge]), window - gram + 1, np.maximum)
+        yield hashes[hashes == reached].view(np.int64)
 
 
 def runs(minimisers: np.ndarray, longest: int) -> Iterator[tuple[int, int]]:

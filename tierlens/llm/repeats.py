@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierlens.llm.minimisers import runs, window_minimisers
+from tierlens.llm.minimisers import gram_minimisers, runs, window_minimisers
 
 BATCH_BYTES = 8_000_000
 
@@ -84,6 +84,10 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def _places(minimisers: list[np.ndarray], docs: list[int], counts: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(minimisers)), pa.array(np.repeat(np.array(docs, np.int64), counts))], ["bucket", "doc_id"])
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     for x in batch.column("text").cast(pa.binary()):
         yield x.as_py() or b""
@@ -111,11 +115,20 @@ def remove_repeats(
 
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, docs, counts, size = [], [], [], 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
-                for _, _, chosen in window_minimisers(method.units(text).codes, window, gram):
-                    yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), doc))], ["bucket", "doc_id"])
-
-    found = sources.mapInArrow(_merged(minimisers), "bucket long, doc_id long")
+                for chosen in gram_minimisers(method.units(text).codes, window, gram):
+                    held.append(chosen)
+                    docs.append(doc)
+                    counts.append(len(chosen))
+                    size += 16 * len(chosen)
+                    if size >= BATCH_BYTES:
+                        yield _places(held, docs, counts)
+                        held, docs, counts, size = [], [], [], 0
+            if held:
+                yield _places(held, docs, counts)
+
+    found = sources.mapInArrow(minimisers, "bucket long, doc_id long")
     repeated = found.groupBy("bucket").agg(F.count("*").alias("places")).where("places > 1")
     # The negated key gives both sides a shuffle of their own, so that Spark can split a hot bucket.
     repeated = repeated.select(F.bitwise_not("bucket").alias("negated"), "places")
@@ -138,7 +151,7 @@ def remove_repeats(
                     if buckets is None:
                         continue
                     units, wanted, crowds = method.units(text), set(buckets), set(crowds)
-                    for at, lowest, _ in window_minimisers(units.codes, window, gram):
+                    for at, lowest in window_minimisers(units.codes, window, gram):
                         for start, length in runs(lowest, window - gram + 1):
                             bucket = int(lowest[start])
                             if bucket in wanted:
@@ -200,7 +213,7 @@ def remove_repeats(
                 units = method.units(text)
                 gone = np.zeros(len(units.codes) + 1, np.int32)
                 if buckets.is_valid:
-                    repeats = np.concatenate([np.isin(lowest, buckets.values.to_numpy()) for _, lowest, _ in window_minimisers(units.codes, window, gram)])
+                    repeats = np.concatenate([np.isin(lowest, buckets.values.to_numpy()) for _, lowest in window_minimisers(units.codes, window, gram)])
                     for packed in stays or ():
                         start, length = packed >> 32, packed & 0xFFFFFFFF
                         repeats[start : start + length] = False
@@ -225,23 +238,5 @@ def split_windows(method: Method, packed: bytes, windows: int) -> Iterator[bytes
         yield units.cut(i, i + method.window)
 
 
-def _merged(step: Callable) -> Callable:
-    """Join the small batches of ``step`` to larger ones."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = 0
-        for batch in step(batches):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= BATCH_BYTES:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, size = [], 0
-        if size:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-    return run
-
-
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
