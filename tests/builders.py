@@ -20,8 +20,14 @@ def money(x) -> Decimal | None:
     return None if x is None else Decimal(str(x)).quantize(Decimal("0.01"))
 
 
+def table(spark, name, rows):
+    """A typed raw table from tuples in the column order of ``RAW_COLUMNS``; missing last columns are NULL."""
+    width = len(RAW_COLUMNS[name])
+    return spark.createDataFrame([(*r, *[None] * (width - len(r))) for r in rows], schema(name))
+
+
 def tables(spark, orders, items, reviews, products, translation, customers, sellers=(), payments=()):
-    """Typed raw tables from tuples in the column order of ``RAW_COLUMNS``."""
+    """Typed raw tables from tuples, as ``table`` makes them."""
     rows = {
         "shop_orders": orders,
         "order_items": items,
@@ -32,7 +38,7 @@ def tables(spark, orders, items, reviews, products, translation, customers, sell
         "sellers": sellers,
         "order_payments": payments,
     }
-    return {name: spark.createDataFrame(list(r), schema(name)) for name, r in rows.items()}
+    return {name: table(spark, name, r) for name, r in rows.items()}
 
 
 def order(oid, customer, status, purchased, delivered, estimated):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, checks, history, marts, reports, sellers
+from tierlens.operators import audit, checks, history, marts, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import refresh
@@ -345,3 +345,50 @@ def seller_region_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """HIGH-tier exposure per seller region."""
     m = _model(spark, data_dir)
     return reports.seller_region_exposure(marts.risk_tier(m.seller_metrics, m.thresholds), m.stg_sellers)
+
+
+# Service quality, buyers and payments
+
+
+def customer_region_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate and mean review per customer region, next to what its sellers lead one to expect."""
+    m = _model(spark, data_dir)
+    return service.customer_region_service(
+        fx.order_facts(m.stg_orders, fx.order_item_summary(m.stg_order_items), m.stg_reviews, m.tables["customers"])
+    )
+
+
+def payment_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid for each order against its value."""
+    t = _model(spark, data_dir).tables
+    return service.payment_value_reconciliation(t["shop_orders"], t["order_items"], t["order_payments"])
+
+
+def repeat_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buyers with several delivered orders, per seller tier."""
+    m = _model(spark, data_dir).share_seller_facts()
+    tiers = marts.risk_tier(m.seller_metrics, m.thresholds)
+    return service.repeat_buyer_rate(m.seller_facts, m.stg_orders, m.tables["customers"], tiers)
+
+
+def seller_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sellers move between risk tiers each month, and how many stay."""
+    return service.seller_tier_transitions(seller_tier_history(spark, data_dir))
+
+
+def overdue_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Orders past their promised date and not delivered by ``as_of``, the latest purchase day by default."""
+    m = _model(spark, data_dir)
+    return service.overdue_orders(m.tables["shop_orders"], m.stg_order_items, as_of)
+
+
+def late_handover_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a seller's late deliveries began with a late hand-over to the carrier."""
+    m = _model(spark, data_dir)
+    return service.late_handover_by_seller(m.stg_orders, m.stg_order_items, fx.late_flag(m.lateness))
+
+
+def escalation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MEDIUM sellers that have been late month after month up to their latest one."""
+    m = _model(spark, data_dir).share_seller_facts()
+    return service.escalation_candidates(m.seller_facts, marts.risk_tier(m.seller_metrics, m.thresholds))

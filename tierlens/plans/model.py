@@ -97,6 +97,11 @@ class RiskModel:
         self.pin("seller_facts", self.order_facts)
         return self
 
+    def share_seller_facts(self) -> RiskModel:
+        """As ``share_facts``, for outputs that need neither category nor region."""
+        self.pin("seller_facts", self.seller_facts.checkpoint(eager=True))
+        return self
+
     @cached_property
     def seller_facts(self) -> DataFrame:
         """Order facts without category and region, which no seller figure needs.

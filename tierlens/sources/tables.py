@@ -44,6 +44,10 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
     ],
     "order_payments": [
         ("order_id", STRING),
+        ("payment_sequential", INT),
+        ("payment_type", STRING),
+        ("payment_installments", INT),
+        ("payment_value", MONEY),
     ],
     "products": [
         ("product_id", STRING),
@@ -62,6 +66,7 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "customers": [
         ("customer_id", STRING),
         ("customer_state", STRING),
+        ("customer_unique_id", STRING),
     ],
 }
 
