@@ -11,6 +11,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+#: Words a worker process remembers, at about 300 bytes each, before it starts anew.
 REMEMBERED = 1_500_000
 
 
@@ -21,7 +22,8 @@ class WordTokenizer:
     without special tokens.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -69,7 +71,7 @@ class WordTokenizer:
         words = text.split()
         found = list(map(self.known.get, words))
         if None in found:
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > self.remembered:
                 self.known.clear()
                 self.parts.clear()
             missing = [i for i, ids in enumerate(found) if ids is None]
@@ -80,14 +82,17 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, remembered: int) -> WordTokenizer:
     """One tokenizer for each definition and worker process, kept from task to task."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, remembered)
 
 
-def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[int | None, bytes]]:
-    """doc_id and ids of each row of documents; a null text has no ids."""
-    tokenizer = word_tokenizer(definition)
+def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str, remembered: int = REMEMBERED) -> Iterator[tuple[int | None, bytes]]:
+    """doc_id and ids of each row of documents; a null text has no ids.
+
+    remembered: fewer words take less memory and more time.
+    """
+    tokenizer = word_tokenizer(definition, remembered)
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
             yield doc, tokenizer.encode(text.as_py() or b"")
