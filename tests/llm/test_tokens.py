@@ -19,7 +19,7 @@ from tierlens.llm.packing import Limits, pack_documents, pack_examples
 from tierlens.llm.token_files import count_tokens, read_token_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS = [None, "", " ", "\n\n  a\tb  ", "It's we'll DON'T", "naïve café 北京 ½ ٣", "á e‍ x\x1cy\x85z", "<|endoftext|> <|startoftext|>x", "!!!???" * 50, "ab" * 3000, "é" * 700, "x1y22z333 " * 40, "#\r\n#", "an helicopter, 9helicopter!"]
+TEXTS = [None, "", " ", "\n\n  a\tb  ", "It's we'll DON'T", "naïve café 北京 ½ ٣", "á e‍ x\x1cy\x85z", "<|endoftext|> <|startoftext|>x", "!!!???" * 50, "ab" * 3000, "é" * 700, "x1y22z333 " * 40, "#\r\n#", "an helicopter, 9helicopter!", "ΛΟΓΟΣ λόγος ΟΔΟΣ, Σ"]
 
 
 def folder(name):

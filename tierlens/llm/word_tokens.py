@@ -39,7 +39,8 @@ class WordTokenizer:
 
     def _pieces(self, word: str) -> list[str]:
         """The pieces the tokenizer splits a word into; none if that isn't certain without it."""
-        small = word.lower()
+        # Python writes a capital sigma at a word's end as a final sigma, the tokenizer as any other.
+        small = word.replace("Σ", "σ").lower()
         if small.isalpha():
             return [small]
         return self.pieces(small) if small.isascii() and "<|" not in word else []
