@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from tierlens.llm import token_files
 from tierlens.llm.byte_bpe import encode_documents, merge_pairs
 from tierlens.llm.packing import Limits, pack_documents, pack_examples
 from tierlens.llm.token_files import count_tokens, read_token_blocks
@@ -111,6 +112,27 @@ def test_tokens_of_flat_files(spark, scratch):
         assert {(os.path.basename(r.file), r.start, r.n_tokens, r.closed) for r in got} == expected
 
 
+def test_files_of_any_size_are_read_in_ranges(spark, scratch):
+    ids = (1 << 29) + (1 << 20)
+    ends = [5, 1 << 28, ids - 1]
+    with open(os.path.join(scratch, "large, [1].bin"), "wb") as file:
+        for end in ends:
+            file.seek(4 * end)
+            file.write(np.array([2], "<u4").tobytes())
+    blocks = read_token_blocks(spark, scratch)
+    assert blocks.rdd.getNumPartitions() > 8
+    got = count_tokens(blocks, 2).orderBy("start").collect()
+    assert [(r.start, r.n_tokens, r.closed) for r in got] == [(a + 1, b - a - 1, True) for a, b in zip([-1, *ends], ends, strict=False)]
+
+
+def test_ranges_of_an_odd_number_of_ids(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "WHOLE", 100)
+    ids = np.arange(10_007) % 97
+    ids.astype("<u2").tofile(os.path.join(scratch, "prime.bin"))
+    got = count_tokens(read_token_blocks(spark, scratch, width=2, block=64), 96, width=2).orderBy("start").collect()
+    assert [(r.start, r.n_tokens, r.closed) for r in got] == [(97 * i, 96, True) for i in range(103)] + [(9991, 16, False)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert encode_documents(none, folder("byte_bpe_50k.tiktoken").read_bytes()).count() == 0

@@ -8,24 +8,27 @@ its first document began.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: Token ids in a block.
 BLOCK = 1 << 20
+#: Bytes of the largest file that one task reads whole.
+WHOLE = 1 << 27
 BLOCKS = "file string, start long, ids binary"
 
 
 def read_token_blocks(spark: SparkSession, path: str, width: int = 4, block: int = BLOCK) -> DataFrame:
     """The files under ``path`` as blocks: file, start (ids before it in the file) and ids.
 
-    width: bytes of an id. A task holds one file at a time, so files should be shards of some hundred
-    megabytes at most.
+    width: bytes of an id. Files of more than ``WHOLE`` bytes are read in ranges, by many tasks.
     """
     size = block * width
 
@@ -36,7 +39,44 @@ def read_token_blocks(spark: SparkSession, path: str, width: int = 4, block: int
                 for at in range(0, data.size, size):
                     yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([at // width]), pa.array([data[at : at + size].to_pybytes()])], ["file", "start", "ids"])
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(cut, BLOCKS)
+    files = spark.read.format("binaryFile").load(path)
+    blocks = files.where(F.col("length") <= WHOLE).select("path", "content").mapInArrow(cut, BLOCKS)
+    large = [_ranges(spark, file, length, width, block) for file, length in files.where(F.col("length") > WHOLE).select("path", "length").collect()]
+    return blocks.union(spark.createDataFrame(spark.sparkContext.union(large), BLOCKS)) if large else blocks
+
+
+def _ranges(spark: SparkSession, file: str, length: int, width: int, block: int) -> RDD:
+    """The blocks of one file, read as records of equal length, between which Spark can split it.
+
+    Records must fill the file, so they have the largest number of ids up to ``block`` that does.
+    """
+    if length % width:
+        raise ValueError(f"{file} has {length} bytes, which are no whole number of ids of {width} bytes")
+    sizes = np.arange(1, block + 1)
+    ids = int(sizes[length // width % sizes == 0][-1])
+
+    def join(records: Iterator[tuple[int, bytes]]) -> Iterator[tuple[str, int, bytes]]:
+        start, held = 0, bytearray()
+        for place, record in records:
+            if not held:
+                start = place * ids
+            held += record
+            if len(held) >= block * width:
+                yield file, start, bytes(held)
+                held = bytearray()
+        if held:
+            yield file, start, bytes(held)
+
+    # Hadoop takes the name as a pattern, and a bare comma as the end of a name.
+    name = re.sub(r"([\\*?\[\]{}])", r"\\\1", file).replace(",", r"{\,}")
+    records = spark.sparkContext.newAPIHadoopFile(
+        name,
+        "org.apache.spark.input.FixedLengthBinaryInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.BytesWritable",
+        conf={"org.apache.spark.input.FixedLengthBinaryInputFormat.recordLength": str(ids * width)},
+    )
+    return records.mapPartitions(join)
 
 
 def count_tokens(blocks: DataFrame, end_id: int, width: int = 4) -> DataFrame:
