@@ -113,3 +113,11 @@ def test_few_codes_and_odd_vectors(spark):
 def test_empty_corpus(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprints(empty).count() == near_duplicates(empty).count() == 0
+
+
+def test_vectors_longer_than_a_code_raise_an_error(spark):
+    vectors = spark.createDataFrame([(1, [1.0] * 64), (2, None), (3, [1.0] * 65)], "id long, vector array<double>")
+    codes = vectors.select("id", sign_code(vectors.vector).alias("code"))
+    assert [r.code for r in codes.where("id < 3").orderBy("id").collect()] == [-1, None]
+    with pytest.raises(Exception, match="a vector has 65"):
+        nearest_codes(codes, codes).collect()

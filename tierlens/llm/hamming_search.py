@@ -27,9 +27,13 @@ SPREAD = 8
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code of a vector of up to 64 numbers: bit i is set where number i is above zero."""
+    """A 64-bit code of a vector of up to 64 numbers: bit i is set where number i is above zero.
+
+    Longer vectors raise an error, as a code of their first numbers would find wrong neighbours.
+    """
     bits = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.when(F.size(vector) <= 64, F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: code.bitwiseOR(bit)))
+    too_long = F.raise_error(F.concat(F.lit("sign codes hold 64 numbers, but a vector has "), F.size(vector).cast("string")))
+    return F.when(F.size(vector) > 64, too_long.cast("long")).otherwise(F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: code.bitwiseOR(bit)))
 
 
 class SegmentIndex:
