@@ -6,9 +6,12 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tierlens.llm.byte_repeats import remove_repeated_bytes
+from tierlens.llm.byte_repeats import LoneBytes, remove_repeated_bytes
+from tierlens.llm.repeats import remove_repeats
 from tierlens.llm.word_repeats import remove_repeated_words, without_repeated_words
 
 
@@ -92,6 +95,17 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_bytes(documents, 50).collect()) == [(0, 0)] + [(1, len(text))] * 2 + [(2, len(text))]
 
 
+def test_equal_copies_do_not_crowd_a_bucket(spark):
+    class InBuckets(LoneBytes):
+        def lone_window_stays(self, occurrences):
+            return F.raise_error(F.lit("compared one by one")).cast("boolean")
+
+    text = " ".join(str(i * i) for i in range(90))
+    documents = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
+    got = remove_repeats(documents, InBuckets(50), lambda units, gone: (int(gone.sum()),), [("n_removed", pa.int64())], crowded=10)
+    assert [r.n_removed for r in got.collect()] == [len(text)] * 30
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_words(empty).count() == 0

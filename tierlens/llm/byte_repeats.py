@@ -232,7 +232,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, crowded: i
     on the input. All copies go, the first included. Returns doc_id, n_bytes, n_removed, n_spans
     (maximal removed runs) and kept_sha256 (of the remaining bytes). Null texts count as empty; texts
     shorter than a window stay whole. Other columns of ``documents`` are ignored. A minimiser found
-    more than ``crowded`` times has its windows compared over the whole cluster.
+    with more than ``crowded`` different strings has its windows compared over the whole cluster.
     """
     columns = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
 

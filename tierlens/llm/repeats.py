@@ -10,8 +10,8 @@ and in how the windows of a bucket are compared:
 3. Each bucket compares its windows exactly and says which of them stay.
 4. Every document drops the units that a window which didn't stay covers.
 
-A minimiser that occurs more than ``crowded`` times may gather too many different strings for one
-task. Its windows are compared one by one instead, as 128-bit digests grouped over the cluster.
+A minimiser with more than ``crowded`` different strings has too many for one task. Its windows are
+compared one by one instead, as 128-bit digests grouped over the cluster.
 """
 
 from __future__ import annotations
@@ -166,6 +166,14 @@ def remove_repeats(
         .agg(F.max("crowd").alias("crowd"), F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first"))
         .select("bucket", "crowd", "packed", "windows", "places", "first.*")
     )
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(batch.column("bucket").to_numpy(), return_counts=True)], ["full", "strings"])
+
+    # The tally takes all columns and the join allows nulls: so Spark sees the same strings each time and packs them once.
+    full = strings.where("crowd").mapInArrow(tally, "full long, strings long").groupBy("full").agg(F.sum("strings").alias("strings")).where(F.col("strings") > crowded)
+    strings = strings.join(F.broadcast(full.select("full")), F.col("bucket").eqNullSafe(F.col("full")), "left")
     stays_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +196,9 @@ def remove_repeats(
 
         return in_batches(rows(), out, lambda r: 60)
 
-    by_bucket = strings.where("not crowd").repartition("bucket").sortWithinPartitions("bucket")
+    by_bucket = strings.where("full is null").repartition("bucket").sortWithinPartitions("bucket")
     one_by_one = (
-        strings.where("crowd")
+        strings.where("full is not null")
         .mapInArrow(single, "digest binary, places long, doc_id long, start int")
         .groupBy("digest")
         .agg(F.sum("places").alias("places"), F.min(F.struct("doc_id", "start")).alias("first"))

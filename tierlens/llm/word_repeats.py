@@ -93,8 +93,8 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW, crowded: i
     document with a smaller doc_id or further up in the same one; windows are judged on the input.
     Returns doc_id, n_words, n_removed and kept_sha256 (of the kept words joined by one space). Null
     and empty texts have no words; texts shorter than a window stay whole, and so do rows without a
-    doc_id. Other columns of ``documents`` are ignored. A minimiser found more than ``crowded`` times
-    has its windows compared over the whole cluster.
+    doc_id. Other columns of ``documents`` are ignored. A minimiser with more than ``crowded``
+    different strings has its windows compared over the whole cluster.
     """
 
     def result(units: Words, gone: np.ndarray) -> tuple:
