@@ -12,11 +12,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tierlens.llm import token_files
+from tierlens.llm import piece_tokens, token_files
 from tierlens.llm.byte_bpe import encode_documents, merge_pairs
 from tierlens.llm.packing import Limits, pack_documents, pack_examples
+from tierlens.llm.piece_tokens import encode_pieces
 from tierlens.llm.token_files import count_tokens, read_token_blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,3 +140,31 @@ def test_empty_tables(spark):
     assert encode_documents(none, folder("byte_bpe_50k.tiktoken").read_bytes()).count() == 0
     assert pack_documents(none, folder("word_bpe_49k.json").read_text()).count() == 0
     assert count_tokens(spark.createDataFrame([], "file string, start long, ids binary"), 2).count() == 0
+
+
+def test_pieces_equal_the_library(spark):
+    content = folder("piece_bpe_32k.model").read_bytes()
+    library = SentencePieceProcessor(model_proto=content)
+    rng = random.Random(8)
+    odd = ["<s> x</s> <0x0A>", "▁a ▁", "a\x00b", "  \n\n  \n a", " ", "   ", "漢字👍🏽", "x" * 300 + " y"]
+    odd += ["".join(rng.choices(list(" \n\t▁abé漢.'\r0 the"), k=rng.randint(1, 50))) for _ in range(300)]
+    texts = sample_texts() + odd
+    rows = encode_pieces(documents(spark, texts), content, with_ids=True).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = library.encode(texts[r.doc_id] or "")
+        assert r.ids == ids and r.n_tokens == len(ids), texts[r.doc_id][:40]
+        assert r.decoded == library.decode(ids)
+        assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(r.decoded.encode()).hexdigest()
+    assert encode_pieces(documents(spark, texts).limit(0), content).count() == 0
+
+
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(piece_tokens, "REMEMBERED", 5)
+    content = folder("piece_bpe_32k.model").read_bytes()
+    library, table = SentencePieceProcessor(model_proto=content), piece_tokens.PieceTable(content)
+    for text in filter(None, sample_texts()):
+        words = table.encode(text)
+        assert "".join(words) == "".join(f"{i}," for i in library.encode(text))
+        assert table.decode(words) == text

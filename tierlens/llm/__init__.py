@@ -12,6 +12,9 @@ Every operator takes and returns DataFrames and can be used alone:
 - ``language``         language identification
 - ``quality_ranker``   quality scores learned from labelled documents
 - ``byte_bpe``         byte-level tokenisation and its inverse
+- ``piece_tokens``     SentencePiece tokenisation and its inverse
+- ``hard_negatives``   near vectors of another label, for contrastive training
+- ``clusters``         exact clusters of vectors around centroids
 
 ``jobs`` applies them to a folder of tables.
 """

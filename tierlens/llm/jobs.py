@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.llm import byte_bpe, byte_repeats, hamming_search, language, packing, quality_ranker, quality_rules, simhash, word_repeats
+from tierlens.llm import byte_bpe, byte_repeats, clusters, hamming_search, hard_negatives, language, packing, piece_tokens, quality_ranker, quality_rules, simhash, word_repeats
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,3 +73,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digests of each document's byte-level tokens, and of what they decode to."""
     return byte_bpe.encode_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digests of each document's SentencePiece tokens, and of the text they decode to."""
+    return piece_tokens.encode_pieces(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every embedding whose id is divisible by 100, for each of its five positives.
+
+    Every seventh id gets the next label, which makes some rows of another label very near.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    items = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), hard_negatives.whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives.hard_negatives(items, F.col("id") % 100 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 40, size: int = 64) -> DataFrame:
+    """Clusters of all embeddings of ``size`` numbers around ``k`` centroids, which start at vectors drawn by a digest of their ids."""
+    items = read(spark, data_dir, "embeddings").where(F.size("embedding") == size).select(F.col("vec_id").alias("id"), hard_negatives.whole_numbers(F.col("embedding")).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    start = items.where("id is not null and vector is not null").orderBy(drawn).limit(k).collect()
+    return clusters.cluster_vectors(items, [r.vector for r in start]).withColumnRenamed("id", "vec_id")
