@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from tierlens.llm.jobs import document_languages, document_quality
-from tierlens.llm.language import codewords, identify_languages
+from tierlens.llm.language import LanguageModel, codewords, identify_languages
 from tierlens.llm.quality_ranker import good_documents, rank_documents
 
 
@@ -33,15 +36,31 @@ def test_codewords_differ(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "", None), (5, "123 !?", "de"), (None, "the", "en"), (1, "the cat and the dog", "en")]
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "", None), (5, "123 !?", "de"), (6, "½ ² ① Ⅷ ٣ _", "en"), (None, "the", "en"), (1, "the cat and the dog", "en")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("x"))
     got = [(r.doc_id, r.lang_pred) for r in identify_languages(documents, F.lit(False)).collect()]
-    assert sorted(got, key=str) == sorted([(1, "en"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (None, "en")], key=str)
+    assert sorted(got, key=str) == sorted([(1, "en"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (6, "und"), (None, "en")], key=str)
     assert {r.lang_pred for r in identify_languages(documents, F.lit(True)).collect()} == {"und"}
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (None, 1), (3, None), (77, 1)], "doc_id long, quality int")
     ranked = rank_documents(documents, labels, F.lit(False)).collect()
-    assert len(ranked) == 7 and all(0 <= r.score <= 1 for r in ranked)
+    assert len(ranked) == 8 and all(0 <= r.score <= 1 for r in ranked)
     assert {r.doc_id: r.predicted for r in ranked if r.doc_id in (1, 2)} == {1: 1, 2: 0}
-    assert rank_documents(documents, labels.limit(0), F.lit(False)).count() == 7
+    assert rank_documents(documents, labels.limit(0), F.lit(False)).count() == 8
     assert good_documents(documents, labels).columns == documents.columns
     assert identify_languages(documents.limit(0), F.lit(False)).count() == rank_documents(documents.limit(0), labels, F.lit(False)).count() == 0
+
+
+def test_codewords_are_decoded_by_their_loss():
+    # One feature for each bit, so that features are the bits' predictions.
+    words = codewords(4)
+    model = LanguageModel(list("abcd"), words, np.vstack([np.eye(7), np.zeros(7)]))
+    rng = np.random.default_rng(3)
+    bits = rng.normal(0, 3, (50, 7))
+    got = model.probabilities(bits)
+    for p, text in zip(got, bits):
+        loss = [sum(math.log1p(math.exp(-b * w)) for b, w in zip(text, word)) for word in words]
+        assert np.allclose(p, [math.exp(-x) / sum(math.exp(-y) for y in loss) for x in loss])
+    # A wrong bit of seven is corrected.
+    for i, word in enumerate(words):
+        for bit in range(7):
+            assert model.probabilities(np.where(np.arange(7) == bit, -word, word)[None]).argmax() == i

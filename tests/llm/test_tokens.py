@@ -80,6 +80,15 @@ def test_packed_documents_hold_each_id_once(spark, limits):
         assert all(n & (n - 1) == 0 for n in lengths)
 
 
+def test_very_short_documents_need_no_padding(spark):
+    texts = spark.range(6000).selectExpr("id as doc_id", "'two words' as text").coalesce(1)
+    rows = pack_documents(texts, folder("word_bpe_49k.json").read_text()).collect()
+    lengths = {}
+    for r in rows:
+        lengths[r.sequence_id] = lengths.get(r.sequence_id, 0) + r.length
+    assert sorted(lengths.values()) == [16, 64, 512, 1024, *[4096] * 4] and sum(lengths.values()) == 18_000
+
+
 def test_examples_stay_whole_within_all_limits(spark):
     rng = random.Random(1)
     rows = [(i, [7] * n, None if i % 5 == 0 else [rng.random() < 0.5 for _ in range(n)]) for i in range(300) for n in [rng.randint(0, 60)]]

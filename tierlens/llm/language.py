@@ -7,12 +7,12 @@ corrected, and a text between two codewords is reported as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,8 @@ from tierlens.llm.features import BUCKETS, descend, feature_rows, ngram_features
 #: About so many rows are learned from, spread evenly over the languages.
 SAMPLE = 3000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Digits of any script, fractions and circled numbers are no letters.
+LETTER = regex.compile(r"\p{L}")
 #: Below this difference between the two likeliest languages a text is ambiguous.
 MARGIN = 0.2
 

@@ -152,7 +152,11 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(cut=False)) -> Da
     return _packed(examples.select("example_id", "ids", "bears_loss"), read, limits)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, limits: Limits = Limits()) -> DataFrame:
+#: A sequence may hold as many documents as it has tokens, so that very short ones need no padding.
+DOCUMENTS = Limits(segments=Limits.tokens)
+
+
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, limits: Limits = DOCUMENTS) -> DataFrame:
     """Tokenise whole documents, end each with ``end_id``, and pack them; columns as in pack_examples.
 
     tokenizer: the definition (JSON) of a tokenizer that drops white space. Every row of documents is
