@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, checks, history, marts, reports, sellers, service
+from tierlens.operators import audit, buyers, checks, history, marts, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
-from tierlens.plans import refresh
+from tierlens.plans import forecasts, refresh
 from tierlens.sources import snapshot
 from tierlens.sources.snapshot import Output
 from tierlens.sources import tables as src
@@ -28,6 +28,9 @@ from tierlens.sources import views
 PERIOD_START = dt.date(2017, 1, 1)
 PERIOD_END = dt.date(2018, 8, 1)
 
+# The forecast learns from deliveries before this day and scores the orders placed since.
+FORECAST_CUTOFF = dt.date(2018, 6, 1)
+
 
 def _model(spark: SparkSession, data_dir: str, **kwargs) -> RiskModel:
     return RiskModel.from_dir(spark, data_dir, **kwargs)
@@ -38,6 +41,12 @@ def _shared(spark: SparkSession, data_dir: str, **kwargs) -> RiskModel:
     return _model(spark, data_dir, **kwargs).share_facts()
 
 
+def _with_whole_reviews(spark: SparkSession, data_dir: str) -> RiskModel:
+    """A model whose reviews keep all their columns."""
+    reviews = src.read_table(spark, src.table_path(data_dir, "order_reviews"), "order_reviews", columns=src.WHOLE_REVIEWS)
+    return RiskModel({**src.load_tables(spark, data_dir), "order_reviews": reviews})
+
+
 # Sources
 
 
@@ -69,6 +78,12 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str, root: str | None = No
     return refresh.daily_risk_refresh(spark, data_dir, root)
 
 
+def cleaned_scorecard_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each seller's tier and value as they are and without faulty rows, which are set aside."""
+    root = root or snapshot.session_output_root(spark, "cleaned_scorecard")
+    return refresh.cleaned_scorecard_rebuild(_with_whole_reviews(spark, data_dir).tables, root)
+
+
 # Staging
 
 
@@ -392,3 +407,24 @@ def escalation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """MEDIUM sellers that have been late month after month up to their latest one."""
     m = _model(spark, data_dir).share_seller_facts()
     return service.escalation_candidates(m.seller_facts, marts.risk_tier(m.seller_metrics, m.thresholds))
+
+
+def value_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value sold per month, by the tier sellers had when the buyer ordered and by their tier today."""
+    m = _with_whole_reviews(spark, data_dir)
+    tiers = marts.risk_tier(m.seller_metrics, m.thresholds)
+    return history.value_by_tier_at_sale(m.tables["shop_orders"], m.stg_orders, m.stg_order_items, m.tables["order_reviews"], tiers, m.thresholds)
+
+
+def buyers_for_any_period(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Different buyers for every range of months, answered from stored monthly summaries."""
+    root = root or snapshot.session_output_root(spark, "monthly_buyers")
+    m = _model(spark, data_dir)
+    snapshot.publish(spark, root, {"monthly_buyers": Output(buyers.monthly_buyers(m.stg_orders, m.tables["customers"]))})
+    return buyers.buyers_between(snapshot.read_published(spark, root, "monthly_buyers"))
+
+
+def late_delivery_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_CUTOFF, root: str | None = None) -> DataFrame:
+    """The probability that each order placed since ``cutoff`` arrives late, by a model that is kept."""
+    root = root or snapshot.session_output_root(spark, "late_forecast")
+    return forecasts.late_delivery_forecast(_model(spark, data_dir).tables, cutoff, root)

@@ -1,6 +1,6 @@
-"""Whole-run jobs: publish the report snapshot, and the daily refresh with audits and checks.
+"""Whole-run jobs: publish the report snapshot, the daily refresh, and the rebuild on cleaned tables.
 
-Both write into a new versioned snapshot (see ``tierlens.sources.snapshot``) and commit it only
+All write into a new versioned snapshot (see ``tierlens.sources.snapshot``) and commit it only
 when every relation is written. The order facts are written first and read back, and the seller
 metrics are checkpointed, so every downstream relation starts from materialised data instead of
 re-running the item-level work once per output.
@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierlens.operators import audit, checks
+from tierlens.operators import audit, checks, cleaning, marts
 from tierlens.plans.model import RiskModel
 from tierlens.sources import snapshot
 from tierlens.sources.snapshot import Output
@@ -104,3 +105,33 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str =
     names = [*outputs, "order_facts"]
     snapshot.commit(spark, root, run_id, names)
     return snapshot.published_counts(root, run_id, {**{n: out.df for n, out in outputs.items()}, "order_facts": model.order_facts})
+
+
+#: Tables that are cleaned by rows.
+SIFTED = ("order_items", "order_reviews")
+
+
+def cleaned_scorecard_rebuild(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Rebuild the scorecard without faulty rows, and show each seller's tier and value before and after.
+
+    One snapshot holds the cleaned shop_orders, order_items and order_reviews, the rows set aside from the
+    latter two (order_items_set_aside and order_reviews_set_aside, each row with its reason), and the
+    scorecard of the cleaned tables. The raw tables stay as they are.
+    """
+    spark = tables["shop_orders"].sparkSession
+    run_id = snapshot.new_run_id()
+    cleaned, aside = {"shop_orders": cleaning.clean_orders(tables["shop_orders"])}, {}
+    for name in SIFTED:
+        counted = cleaning.count_copies(tables[name], tables["shop_orders"]).checkpoint(eager=True)
+        cleaned[name], aside[f"{name}_set_aside"] = cleaning.kept_rows(counted), cleaning.rows_set_aside(counted)
+    _write_all(root, run_id, {name: Output(df) for name, df in {**cleaned, **aside}.items()})
+    written = {name: snapshot.read_back(snapshot.run_path(root, run_id, name), df) for name, df in cleaned.items()}
+    scorecard = RiskModel({**tables, **written}).seller_risk_scorecard
+    path = snapshot.run_path(root, run_id, "seller_risk_scorecard")
+    snapshot.write_relation(path, Output(scorecard))
+    snapshot.commit(spark, root, run_id, [*cleaned, *aside, "seller_risk_scorecard"])
+    after = snapshot.read_back(path, scorecard).select(
+        "seller_id", F.col("risk_tier").alias("clean_risk_tier"), F.col("total_revenue").alias("clean_total_revenue")
+    )
+    before = marts.risk_tier(RiskModel(dict(tables)).seller_metrics)
+    return before.join(after, "seller_id", "left").select("seller_id", "risk_tier", "clean_risk_tier", "total_revenue", "clean_total_revenue")

@@ -72,6 +72,17 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 RAW_TABLES = tuple(RAW_COLUMNS)
 
+# All columns of a review, for jobs that need more than its score.
+WHOLE_REVIEWS = [
+    ("review_id", STRING),
+    ("order_id", STRING),
+    ("review_score", INT),
+    ("review_comment_title", STRING),
+    ("review_comment_message", STRING),
+    ("review_creation_date", TS),
+    ("review_answer_timestamp", TS),
+]
+
 
 class MissingColumnError(ValueError):
     """A raw file lacks a column the jobs need."""
