@@ -82,3 +82,30 @@ def test_spearman_uses_dense_ranks(spark):
 def test_spearman_null_on_constant_column(spark):
     df = _eligible(spark, [0.1, 0.1, 0.1], [5, 4, 3])
     assert reports.spearman_correlation(reports.correlation_ranks(df)).first().spearman_r is None
+
+
+def test_sellers_of_equal_value_are_split_over_tasks(spark):
+    """Three quarters of the sellers have no value; their join with the rank must not be one task."""
+    metrics = spark.range(40_000).select(
+        F.col("id").cast("string").alias("seller_id"), F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(0).cast("decimal(22,2)").alias("total_revenue")
+    )
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = marts.revenue_concentration(metrics)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert {r.revenue_rank for r in rows if r.total_revenue == 0} == {10_000} and len(rows) == 40_000

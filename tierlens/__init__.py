@@ -6,7 +6,7 @@ Every relation is a pure DataFrame function. The layers are:
 - ``operators``: staging, order facts, seller metrics, marts, audits, checks and reports.
 - ``plans``: the relation model that wires the layers together, and one job per query.
 - ``streaming``: order facts and the seller scorecard maintained from streams.
-- ``functions``: exact decimal arithmetic, distributed ranking and size-checked broadcasts.
+- ``functions``: exact decimal arithmetic, distributed ranking and joins that large groups don't stall.
 """
 
 __version__ = "0.1.0"

@@ -1,7 +1,7 @@
 """Column and DataFrame helpers shared by the operators."""
 
 from tierlens.functions.exact import pct, ratio, round_scaled_double, units
-from tierlens.functions.joins import attach_totals
+from tierlens.functions.joins import attach_groups, attach_totals
 from tierlens.functions.ranking import (
     SortKey,
     asc,
@@ -14,6 +14,7 @@ from tierlens.functions.ranking import (
 __all__ = [
     "SortKey",
     "asc",
+    "attach_groups",
     "attach_totals",
     "dense_rank_global",
     "desc",

@@ -1,4 +1,4 @@
-"""Join helpers that broadcast only what has a fixed size."""
+"""Join helpers that broadcast only what has a fixed size, and keep large groups splittable."""
 
 from __future__ import annotations
 
@@ -15,3 +15,14 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """
     keyed = totals.withColumn("_one_row", F.lit(1))
     return df.withColumn("_one_row", F.lit(1)).join(F.broadcast(keyed), "_one_row").drop("_one_row")
+
+
+def attach_groups(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Append the other columns of ``groups``, which has one row per ``key``, to the rows of that key.
+
+    Where ``groups`` was aggregated by the key, a plain join would reuse that shuffle, and adaptive
+    execution could not split a key that holds a large share of ``df``. Joining on a wrapped key gives both
+    sides a shuffle of their own. NULL keys match; rows without a group are dropped.
+    """
+    keyed = groups.select(F.struct(key).alias("_group"), *[c for c in groups.columns if c != key])
+    return df.withColumn("_group", F.struct(key)).join(keyed, "_group").drop("_group")

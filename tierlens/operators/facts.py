@@ -9,6 +9,8 @@ needed to keep one row per group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +100,6 @@ def primary_category(stg_items: DataFrame, stg_products: DataFrame) -> DataFrame
     return order_item_summary(stg_items, stg_products).select("order_id", "seller_id", "product_category_en")
 
 
-def order_revenue(stg_items: DataFrame) -> DataFrame:
-    """Whole-order value across every seller's lines."""
-    return stg_items.groupBy("order_id").agg(F.sum("total_item_revenue").cast("decimal(12,2)").alias("total_revenue"))
-
-
 def late_flag(lateness: str = "date") -> Column:
     """Lateness rule. 'date': delivered on a later calendar day than estimated (the default).
 
@@ -139,13 +136,15 @@ def order_facts(
     stg_reviews: DataFrame,
     customers: DataFrame | None = None,
     lateness: str = "date",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per delivered order with its attribution, value, review, delivery and region.
 
     The primary seller and category receive the whole order's value. Every enrichment is a left
     join, so an order with no lines, review or customer row keeps NULLs. ``summary`` comes from
     ``order_item_summary``; without products it has no category and the column is NULL. Without
-    ``customers`` the region column is NULL (seller roll-ups do not need it).
+    ``customers`` the region column is NULL (seller roll-ups do not need it). extra: further columns
+    of a staged order to keep.
     """
     orders = stg_orders
     if customers is not None:
@@ -166,4 +165,5 @@ def order_facts(
         *delivery_columns(lateness),
         "product_category_en",
         "customer_state",
+        *extra,
     )

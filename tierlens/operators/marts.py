@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, ELIGIBLE_MIN_ORDERS, TIER_ORDER, RiskThresholds
 from tierlens.functions.exact import pct, ratio, units
-from tierlens.functions.joins import attach_totals
+from tierlens.functions.joins import attach_groups, attach_totals
 from tierlens.functions.ranking import asc, desc, global_rank, running_totals
 from tierlens.operators.sellers import METRIC_COLUMNS
 
@@ -114,8 +114,7 @@ def revenue_concentration(metrics: DataFrame) -> DataFrame:
     ).select("seller_id", "total_revenue", "_cents", "_cum_cents", "_position")
     # Gapped rank: the running position of the first seller of each value tie group.
     firsts = run.groupBy("total_revenue").agg(F.min("_position").alias("revenue_rank"))
-    firsts = firsts.withColumnRenamed("total_revenue", "_tv")
-    ranked = run.join(firsts, F.col("total_revenue") == F.col("_tv"), "left").drop("_tv")
+    ranked = attach_groups(run, firsts, "total_revenue")
     totals = run.agg(F.sum("_cents").alias("_all_cents"), F.count(F.lit(1)).alias("_sellers"))
     out = attach_totals(ranked, totals)
     has_value = F.col("_all_cents") != 0

@@ -410,19 +410,12 @@ def high_exposure(tiered: DataFrame) -> DataFrame:
     )
 
 
-def lateness_rule_impact(
-    stg_orders: DataFrame, tiered_by_date: DataFrame, tiered_by_timestamp: DataFrame
-) -> DataFrame:
+def lateness_rule_impact(misflagged: DataFrame, tiered_by_date: DataFrame, tiered_by_timestamp: DataFrame) -> DataFrame:
     """Flags, HIGH sellers and value at risk under timestamp lateness (before) and date lateness (after).
 
-    misflagged_orders counts delivered orders whose delivery timestamp is after the estimated
-    timestamp but not on a later calendar day.
+    misflagged: one row with misflagged_orders, the delivered orders whose delivery timestamp is after
+    the estimated timestamp but not on a later calendar day.
     """
-    ts_late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
-    date_late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
-    misflagged = stg_orders.agg(
-        F.count_if(ts_late & ~F.coalesce(date_late, F.lit(False))).cast("bigint").alias("misflagged_orders")
-    )
     before = high_exposure(tiered_by_timestamp).select(
         F.col("high").alias("high_before"), F.col("value").alias("value_at_risk_before")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.exact import ratio, units
@@ -61,11 +61,12 @@ def approx_seller_order_counts(stg_items: DataFrame, orders: DataFrame, rsd: flo
     )
 
 
-def seller_performance(facts: DataFrame) -> DataFrame:
+def seller_performance(facts: DataFrame, *extra: Column) -> DataFrame:
     """Per primary seller of the facts: delivered and late orders, score and low-rating sums, value.
 
     Sums are kept exact (score in hundredths) so that the means can be rounded once, half up.
     A NULL seller (orders without lines) forms its own group and drops out at the metrics join.
+    extra: further aggregates.
     """
     return facts.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
@@ -74,6 +75,7 @@ def seller_performance(facts: DataFrame) -> DataFrame:
         F.count("avg_review_score").alias("_scored_orders"),
         F.count_if(F.col("avg_review_score") <= F.lit(2)).alias("_low_rated"),
         F.sum("total_revenue").alias("_revenue"),
+        *extra,
     )
 
 

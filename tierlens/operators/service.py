@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.functions.exact import ratio, units
-from tierlens.functions.joins import attach_totals
+from tierlens.functions.joins import attach_groups, attach_totals
+from tierlens.functions.ranking import asc, running_totals
 from tierlens.operators.facts import order_item_summary
 
 #: A month is late when more than one in this many of the seller's orders came late.
@@ -171,3 +172,42 @@ def escalation_candidates(facts: DataFrame, tiered: DataFrame) -> DataFrame:
     )
     medium = tiered.where(F.col("risk_tier") == "MEDIUM").select("seller_id", "total_revenue")
     return runs.join(medium, "seller_id").select("seller_id", "since_month", "last_month", "late_months", "total_revenue")
+
+
+def seller_lateness_shift(stg_orders: DataFrame, stg_items: DataFrame, late: Column, min_orders: int = 10) -> DataFrame:
+    """The order after which each seller's deliveries came late more often, and how likely that is by luck.
+
+    Orders are taken in the sequence of their purchase. Before the chosen point, late orders fall furthest
+    behind an even spread over the whole sequence. Sellers with fewer than ``min_orders`` orders, with none or
+    all of them late, or without a worse time are left out. late: the lateness rule, as a condition on a
+    staged order; unknown lateness counts as punctual.
+
+    The running sums go over all sellers' orders at once, so a large seller's sequence is cut over many tasks.
+    """
+    lateness = F.coalesce(late, F.lit(False)).cast("bigint").alias("_late")
+    sold = stg_orders.select("order_id", "order_purchase_timestamp", lateness, F.lit(1).cast("bigint").alias("_one")).join(
+        order_item_summary(stg_items).where(F.col("seller_id").isNotNull()).select("order_id", "seller_id"), "order_id"
+    )
+    order = [asc("seller_id"), asc("order_purchase_timestamp"), asc("order_id")]
+    run = running_totals(sold, order, {"_n_upto": "_one", "_l_upto": "_late"})
+    # Sums up to, but without, each order; a seller's first order has what all sellers before it have.
+    run = run.select("seller_id", "order_purchase_timestamp", "_late", (F.col("_n_upto") - 1).alias("_k"), (F.col("_l_upto") - F.col("_late")).alias("_lk"))
+    whole = run.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_late").alias("_l"), F.min("_k").alias("_k0"), F.min("_lk").alias("_l0")
+    )
+    n, total = F.col("_n"), F.col("_l")
+    rows = attach_groups(run, whole.where((n >= min_orders) & (total > 0) & (total < n)), "seller_id")
+    k, lk = F.col("_k") - F.col("_k0"), F.col("_lk") - F.col("_l0")
+    # Of equal gaps the earliest one wins. The last order before the shift is followed by the row at hand.
+    split = F.struct((k * total - n * lk).alias("gap"), (-k).alias("k"), lk.alias("lk"), F.to_date("order_purchase_timestamp").alias("since"))
+    best = rows.groupBy("seller_id").agg(F.max(split).alias("_best"), F.first("_n").alias("_n"), F.first("_l").alias("_l")).where("_best.gap > 0")
+    before, late_before = -F.col("_best.k"), F.col("_best.lk")
+    gap = F.col("_best.gap").cast("double")
+    return best.select(
+        "seller_id",
+        before.alias("orders_before"),
+        F.col("_best.since").alias("late_since"),
+        ratio(late_before, before, 4, 5).alias("late_rate_before"),
+        ratio(total - late_before, n - before, 4, 5).alias("late_rate_after"),
+        F.exp(-2 * gap * gap / (n.cast("double") * total * (n - total))).alias("chance"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, buyers, checks, history, marts, reports, sellers, service
+from tierlens.operators import audit, buyers, checks, confidence, history, marts, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import forecasts, refresh
@@ -342,13 +342,22 @@ def risk_tier_what_if(
 
 
 def lateness_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    by_date = _model(spark, data_dir)
-    by_timestamp = RiskModel(by_date.tables, by_date.thresholds, lateness="timestamp")
-    return reports.lateness_rule_impact(
-        by_date.stg_orders,
-        marts.risk_tier(by_date.seller_metrics, by_date.thresholds),
-        marts.risk_tier(by_timestamp.seller_metrics, by_date.thresholds),
-    )
+    """What changes when deliveries are late by date instead of by time; both are counted in one pass."""
+    m = _model(spark, data_dir)
+    by_time = fx.late_flag("timestamp").alias("_late_by_time")
+    facts = fx.order_facts(m.stg_orders, fx.order_item_summary(m.stg_order_items), m.stg_reviews, extra=[by_time])
+    performance = sellers.seller_performance(
+        facts,
+        F.count_if("_late_by_time").alias("_late_by_time"),
+        F.count_if(F.col("_late_by_time") & ~F.coalesce(F.col("is_late"), F.lit(False))).alias("_misflagged"),
+    ).checkpoint(eager=True)
+    misflagged = performance.agg(F.coalesce(F.sum("_misflagged"), F.lit(0)).cast("bigint").alias("misflagged_orders"))
+    totals = m.seller_order_counts.join(performance, "seller_id", "left").checkpoint(eager=True)
+    tiered = [
+        marts.risk_tier(sellers.metrics_from_totals(x), m.thresholds)
+        for x in (totals, totals.withColumn("late_delivery_count", F.col("_late_by_time")))
+    ]
+    return reports.lateness_rule_impact(misflagged, *tiered)
 
 
 def seller_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,3 +437,15 @@ def late_delivery_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date =
     """The probability that each order placed since ``cutoff`` arrives late, by a model that is kept."""
     root = root or snapshot.session_output_root(spark, "late_forecast")
     return forecasts.late_delivery_forecast(_model(spark, data_dir).tables, cutoff, root)
+
+
+def seller_lateness_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each seller turned late: the point in its orders after which late deliveries became more frequent."""
+    m = _model(spark, data_dir)
+    return service.seller_lateness_shift(m.stg_orders, m.stg_order_items, fx.late_flag(m.lateness))
+
+
+def correlation_confidence(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """The rank correlation of lateness and reviews with a 95% interval from resampled sellers."""
+    eligible = _model(spark, data_dir).seller_correlation
+    return confidence.correlation_confidence(eligible, reports.spearman_correlation(reports.correlation_ranks(eligible)), seed)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
 from tierlens.operators import facts as fx
 from tierlens.operators import marts, sellers, staging
+from tierlens.sources.snapshot import stored
 from tierlens.sources.tables import load_tables
 
 
@@ -88,18 +89,18 @@ class RiskModel:
         return self.order_facts_plan
 
     def share_facts(self) -> RiskModel:
-        """Checkpoint the order facts once, for outputs that read them besides the seller metrics.
+        """Store the order facts once, by columns, for outputs that read them besides the seller metrics.
 
         Without it such an output would run the item and order work twice: once inside the
         seller-metrics checkpoint and once for its own fact branch. Call before reading relations.
         """
-        self.pin("order_facts", self.order_facts_plan.checkpoint(eager=True))
+        self.pin("order_facts", stored(self.order_facts_plan, "shared_facts"))
         self.pin("seller_facts", self.order_facts)
         return self
 
     def share_seller_facts(self) -> RiskModel:
         """As ``share_facts``, for outputs that need neither category nor region."""
-        self.pin("seller_facts", self.seller_facts.checkpoint(eager=True))
+        self.pin("seller_facts", stored(self.seller_facts, "shared_facts"))
         return self
 
     @cached_property

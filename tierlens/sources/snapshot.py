@@ -119,6 +119,16 @@ def published_counts(root: str, run_id: str, relations: Mapping[str, DataFrame])
     return out
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint folder and read it from there.
+
+    As a checkpoint it cuts the lineage, but readers only load the columns and rows that they need.
+    """
+    path = f"{session_output_root(df.sparkSession, name)}/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return read_back(path, df)
+
+
 def session_output_root(spark: SparkSession, name: str) -> str:
     """A folder named ``name`` inside the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
