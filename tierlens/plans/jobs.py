@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, buyers, checks, confidence, history, marts, reports, sellers, service
+from tierlens.operators import audit, baskets, buyers, checks, confidence, history, marts, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import forecasts, refresh
@@ -449,3 +449,9 @@ def correlation_confidence(spark: SparkSession, data_dir: str, seed: int = 1) ->
     """The rank correlation of lateness and reviews with a 95% interval from resampled sellers."""
     eligible = _model(spark, data_dir).seller_correlation
     return confidence.correlation_confidence(eligible, reports.spearman_correlation(reports.correlation_ranks(eligible)), seed)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3, one_in: int = 100_000) -> DataFrame:
+    """Sets of products that buyers often take in one order."""
+    m = _model(spark, data_dir)
+    return baskets.products_bought_together(m.stg_orders, m.stg_order_items, min_orders, one_in)
