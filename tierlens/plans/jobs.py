@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, baskets, buyers, checks, confidence, history, marts, reports, sellers, service
+from tierlens.operators import audit, baskets, buyers, checks, complaints, confidence, history, marts, replacements, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import forecasts, refresh
@@ -455,3 +455,20 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     """Sets of products that buyers often take in one order."""
     m = _model(spark, data_dir)
     return baskets.products_bought_together(m.stg_orders, m.stg_order_items, min_orders, one_in)
+
+
+def replacement_sellers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each HIGH seller, the LOW sellers best able to take over its sales."""
+    m = _shared(spark, data_dir)
+    return replacements.replacement_sellers(m.seller_category_revenue, m.seller_metrics, k)
+
+
+def late_review_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars that a late delivery costs per category, sellers compared with themselves."""
+    m = _model(spark, data_dir)
+    return complaints.late_review_penalty(fx.order_facts(m.stg_orders, m.item_summary, m.stg_reviews, lateness=m.lateness))
+
+
+def low_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set low reviews apart from the others."""
+    return complaints.low_review_words(_with_whole_reviews(spark, data_dir).tables["order_reviews"])
