@@ -137,13 +137,22 @@ def test_files_of_any_size_are_read_in_ranges(spark, scratch):
 
 
 def test_ranges_of_an_odd_number_of_ids(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_files, "WHOLE", 100)
+    monkeypatch.setattr(token_files, "TASK_BYTES", 1000)
     ids = np.arange(10_007) % 97
     ids.astype("<u2").tofile(os.path.join(scratch, "prime.bin"))
-    got = count_tokens(read_token_blocks(spark, scratch, width=2, block=64), 96, width=2).orderBy("start").collect()
+    blocks = read_token_blocks(spark, scratch, width=2, block=64)
+    assert sorted({len(r.ids) for r in blocks.collect()}) == [2 * (10_007 % 64), 128] and blocks.rdd.getNumPartitions() == 21
+    got = count_tokens(blocks, 96, width=2).orderBy("start").collect()
     assert [(r.start, r.n_tokens, r.closed) for r in got] == [(97 * i, 96, True) for i in range(103)] + [(9991, 16, False)]
 
 
+def test_blocks_without_a_file_or_ids(spark):
+    ids = lambda *x: np.array(x, "<u4").tobytes()
+    rows = [(None, 0, ids(5, 2, 5)), (None, 3, ids(5, 2)), ("a", 0, b""), ("a", 0, ids(5)), ("a", 1, ids(5)), ("b", 0, None), ("c", None, ids(2))]
+    got = count_tokens(spark.createDataFrame(rows, "file string, start long, ids binary"), 2).collect()
+    assert {tuple(r) for r in got} == {(None, 0, 1, True), (None, 2, 2, True), ("a", 0, 2, False)} and len(got) == 3
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert encode_documents(none, folder("byte_bpe_50k.tiktoken").read_bytes()).count() == 0

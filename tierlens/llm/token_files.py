@@ -3,80 +3,50 @@
 Such files hold nothing but token ids, one document after the other, each closed by an
 end-of-document id. They have no index, and a block of a file can begin and end anywhere. Every block
 is searched on its own; a running maximum over the blocks' last separators then tells each block where
-its first document began.
+its first document began. Only those last separators of a file meet in one task, one number for a block.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: Token ids in a block.
 BLOCK = 1 << 20
-#: Bytes of the largest file that one task reads whole.
-WHOLE = 1 << 27
+#: Bytes that a task reads, in blocks.
+TASK_BYTES = 1 << 27
 BLOCKS = "file string, start long, ids binary"
 
 
 def read_token_blocks(spark: SparkSession, path: str, width: int = 4, block: int = BLOCK) -> DataFrame:
     """The files under ``path`` as blocks: file, start (ids before it in the file) and ids.
 
-    width: bytes of an id. Files of more than ``WHOLE`` bytes are read in ranges, by many tasks.
+    width: bytes of an id. Tasks read ranges of the files, whatever their length, through Arrow's file
+    systems (local, HDFS, S3 and Google Cloud). A file must hold a whole number of ids.
     """
     size = block * width
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                data = content.as_buffer()
-                for at in range(0, data.size, size):
-                    yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([at // width]), pa.array([data[at : at + size].to_pybytes()])], ["file", "start", "ids"])
+            for file, length, start in zip(*(batch.column(c).to_pylist() for c in ("path", "length", "start")), strict=True):
+                if length % width:
+                    raise ValueError(f"{file} has {length} bytes, which are no whole number of ids of {width} bytes")
+                # Arrow knows S3 by its own name only.
+                system, name = FileSystem.from_uri(quote(file, safe="/:@").replace("s3a://", "s3://", 1))
+                with system.open_input_file(name) as content:
+                    yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([start]), pa.array([content.read_at(min(size, length - start * width), start * width)])], ["file", "start", "ids"])
 
-    files = spark.read.format("binaryFile").load(path)
-    blocks = files.where(F.col("length") <= WHOLE).select("path", "content").mapInArrow(cut, BLOCKS)
-    large = [_ranges(spark, file, length, width, block) for file, length in files.where(F.col("length") > WHOLE).select("path", "length").collect()]
-    return blocks.union(spark.createDataFrame(spark.sparkContext.union(large), BLOCKS)) if large else blocks
-
-
-def _ranges(spark: SparkSession, file: str, length: int, width: int, block: int) -> RDD:
-    """The blocks of one file, read as records of equal length, between which Spark can split it.
-
-    Records must fill the file, so they have the largest number of ids up to ``block`` that does.
-    """
-    if length % width:
-        raise ValueError(f"{file} has {length} bytes, which are no whole number of ids of {width} bytes")
-    sizes = np.arange(1, block + 1)
-    ids = int(sizes[length // width % sizes == 0][-1])
-
-    def join(records: Iterator[tuple[int, bytes]]) -> Iterator[tuple[str, int, bytes]]:
-        start, held = 0, bytearray()
-        for place, record in records:
-            if not held:
-                start = place * ids
-            held += record
-            if len(held) >= block * width:
-                yield file, start, bytes(held)
-                held = bytearray()
-        if held:
-            yield file, start, bytes(held)
-
-    # Hadoop takes the name as a pattern, and a bare comma as the end of a name.
-    name = re.sub(r"([\\*?\[\]{}])", r"\\\1", file).replace(",", r"{\,}")
-    records = spark.sparkContext.newAPIHadoopFile(
-        name,
-        "org.apache.spark.input.FixedLengthBinaryInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.BytesWritable",
-        conf={"org.apache.spark.input.FixedLengthBinaryInputFormat.recordLength": str(ids * width)},
-    )
-    return records.mapPartitions(join)
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+    tasks = -(-(files.agg(F.sum("length")).first()[0] or 1) // TASK_BYTES)
+    starts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / size) * block, F.lit(block).cast("long"))
+    return files.select("*", F.explode(starts).alias("start")).repartition(tasks, "path", "start").mapInArrow(read, BLOCKS)
 
 
 def count_tokens(blocks: DataFrame, end_id: int, width: int = 4) -> DataFrame:
@@ -94,18 +64,27 @@ def count_tokens(blocks: DataFrame, end_id: int, width: int = 4) -> DataFrame:
                 if not ids.is_valid or start is None:
                     continue
                 found = np.frombuffer(ids.as_buffer(), f"<u{width}")
+                if not len(found):
+                    continue
                 ends = np.flatnonzero(found == end_id) + start + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([file.as_py()]), pa.array([start]), pa.array([start + len(found)]), pa.array([ends], pa.list_(pa.int64()))], ["file", "start", "stop", "ends"]
                 )
 
-    searched = blocks.select("file", "start", "ids").mapInArrow(search, "file string, start long, stop long, ends array<long>")
-    before = W.partitionBy("file").orderBy("start").rowsBetween(W.unboundedPreceding, -1)
-    last = F.get("ends", F.size("ends") - 1)
-    stitched = searched.withColumns({"begun": F.coalesce(F.max(last).over(before), F.lit(0)), "file_end": F.max("stop").over(W.partitionBy("file"))})
+    # Stored, because the blocks are needed again once their neighbours' separators are known.
+    searched = blocks.select("file", "start", "ids").mapInArrow(search, "file string, start long, stop long, ends array<long>").checkpoint(eager=True)
+    file = W.partitionBy("_file")
+    last = searched.select(F.col("file").alias("_file"), F.col("start").alias("_start"), "stop", F.get("ends", F.size("ends") - 1).alias("_last"))
+    edges = last.select(
+        "_file",
+        "_start",
+        F.coalesce(F.max("_last").over(file.orderBy("_start").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("begun"),
+        F.max("stop").over(file).alias("file_end"),
+    )
+    stitched = searched.join(edges, F.col("file").eqNullSafe(F.col("_file")) & (F.col("start") == F.col("_start")))
     begin = lambda i: F.coalesce(F.get("ends", i - 1), F.col("begun"))
     documents = F.transform("ends", lambda end, i: F.struct(begin(i).alias("start"), (end - begin(i) - 1).alias("n_tokens"), F.lit(True).alias("closed")))
     tail = begin(F.size("ends"))
     unclosed = F.struct(tail.alias("start"), (F.col("stop") - tail).alias("n_tokens"), F.lit(False).alias("closed"))
-    with_tail = F.when((F.col("stop") == F.col("file_end")) & (F.col("stop") > tail) & (F.col("stop") > F.col("start")), F.concat(documents, F.array(unclosed))).otherwise(documents)
+    with_tail = F.when((F.col("stop") == F.col("file_end")) & (F.col("stop") > tail), F.concat(documents, F.array(unclosed))).otherwise(documents)
     return stitched.select("file", F.inline(with_tail))
