@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
-from tierlens.operators import audit, baskets, buyers, checks, complaints, confidence, history, marts, replacements, reports, sellers, service
+from tierlens.operators import audit, baskets, buyers, checks, complaints, confidence, history, influence, marts, replacements, reports, sellers, service
 from tierlens.operators import facts as fx
 from tierlens.plans.model import RiskModel
 from tierlens.plans import forecasts, refresh
@@ -472,3 +472,10 @@ def late_review_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that set low reviews apart from the others."""
     return complaints.low_review_words(_with_whole_reviews(spark, data_dir).tables["order_reviews"])
+
+
+def shared_buyer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each seller matters to the others' custom, by the buyers they share."""
+    m = _model(spark, data_dir)
+    buyers_of = m.stg_orders.join(m.tables["customers"], "customer_id").select("order_id", F.col("customer_unique_id").alias("buyer"))
+    return influence.shared_buyer_ranking(buyers_of.join(fx.primary_seller(m.stg_order_items), "order_id"))
