@@ -62,8 +62,7 @@ def test_tier_history_last_month_matches_scorecard(spark, data_root):
         r.seller_id: (r.delivered_orders, r.late_delivery_rate, r.avg_review_score, r.risk_tier)
         for r in jobs.seller_risk_scorecard(spark, d).collect()
     }
-    assert all(card[s] == v for s, v in got.items())
-    assert set(card) - set(got) == {s for s in card if s not in got}
+    assert got == card
 
 
 def test_approximations_stay_within_their_bounds(spark, data_root):
@@ -73,11 +72,12 @@ def test_approximations_stay_within_their_bounds(spark, data_root):
     assert set(exact) == set(approx)
     for s, a in approx.items():
         assert abs(a.all_orders - exact[s].all_orders) <= max(1, 0.05 * exact[s].all_orders)
+        canceled = round(exact[s].cancellation_rate * exact[s].all_orders)
+        assert abs(a.cancelled_orders - canceled) <= max(1, 0.05 * canceled)
     metrics = [r for r in exact.values() if r.delivered_orders >= 10]
     q = jobs.approx_threshold_percentiles(spark, d).first()
-    scores = sorted(r.avg_review_score for r in metrics if r.avg_review_score is not None)
-    n = len(scores)
-    for p, v in ((0.25, q.p25_review), (0.5, q.p50_review), (0.75, q.p75_review)):
-        lo = scores[max(0, int((p - 0.01) * (n - 1)) - 1)]
-        hi = scores[min(n - 1, int((p + 0.01) * (n - 1)) + 1)]
-        assert lo <= v <= hi
+    for column, quartiles in (("avg_review_score", (q.p25_review, q.p50_review, q.p75_review)), ("late_delivery_rate", (q.p25_late, q.p50_late, q.p75_late))):
+        values = sorted(r[column] for r in metrics if r[column] is not None)
+        n = len(values)
+        for p, v in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+            assert values[max(0, int((p - 0.01) * (n - 1)) - 1)] <= v <= values[min(n - 1, int((p + 0.01) * (n - 1)) + 1)]

@@ -44,21 +44,17 @@ def seller_order_counts(stg_items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_seller_order_counts(stg_items: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct and canceled order counts per seller with HyperLogLog++ sketches.
+def approx_seller_order_counts(stg_items: DataFrame, orders: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Estimated distinct and canceled order counts per seller, by sketches.
 
-    Lines join their order's status, then each seller's sketch is built map-side and merged, so no
-    exchange ever carries distinct (order, seller) pairs. ``rsd`` is the relative standard
-    deviation of the sketch.
+    Lines join their order's status, then each seller's sketches are built map-side and merged, so no
+    exchange ever carries distinct (order, seller) pairs. A sketch holds few orders exactly and grows up to
+    2**registers_log2 registers, which give a standard error of 0.8 % with the default.
     """
-    status = orders.select("order_id", "order_status")
-    joined = stg_items.select("order_id", "seller_id").join(status, "order_id")
-    return joined.groupBy("seller_id").agg(
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("all_orders"),
-        F.approx_count_distinct(F.when(F.col("order_status") == CANCELED, F.col("order_id")), rsd)
-        .cast("bigint")
-        .alias("cancelled_orders"),
-    )
+    canceled = F.when(F.col("order_status") == CANCELED, F.col("order_id"))
+    joined = stg_items.select("order_id", "seller_id").join(orders.select("order_id", "order_status"), "order_id")
+    estimate = lambda ids: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(ids, F.lit(registers_log2))), F.lit(0)).cast("bigint")
+    return joined.groupBy("seller_id").agg(estimate(F.col("order_id")).alias("all_orders"), estimate(canceled).alias("cancelled_orders"))
 
 
 def seller_performance(facts: DataFrame, *extra: Column) -> DataFrame:
