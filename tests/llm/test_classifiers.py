@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlens.llm.jobs import document_languages, document_quality
 from tierlens.llm.language import LanguageModel, codewords, identify_languages
-from tierlens.llm.quality_ranker import good_documents, rank_documents
+from tierlens.llm.quality_ranker import good_documents, learn_quality, quality_features, rank_documents
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -64,3 +64,22 @@ def test_codewords_are_decoded_by_their_loss():
     for i, word in enumerate(words):
         for bit in range(7):
             assert model.probabilities(np.where(np.arange(7) == bit, -word, word)[None]).argmax() == i
+
+
+def test_ranking_minimises_the_loss_of_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    words = np.array("river stone buy now cheap light number click tree free".split())
+    # Made up for the test: bad texts lean to the words of advertisements, but share all words.
+    lean = np.array([3, 3, 1, 1, 1, 3, 3, 1, 3, 1])
+    rows = [(" ".join(rng.choice(words, 8, p=x / x.sum())), quality) for quality, x in ((1, lean), (0, 4 - lean)) for _ in range(12)]
+    model = learn_quality(spark.createDataFrame(rows, "text string, quality int"))
+    features = np.stack([quality_features(text.encode()) for text, _ in rows]).astype(float)
+    differences = (features[:12, None] - features[None, 12:]).reshape(144, -1)
+    loss = lambda w: np.logaddexp(0, -differences @ w).mean()
+    w = np.zeros(features.shape[1])
+    for _ in range(20_000):
+        w += differences.T @ (1 / (1 + np.exp(differences @ w))) / 144
+    assert loss(model.weights) < 0.5 * loss(0 * w)
+    learned, plain = features @ model.weights, features @ w
+    assert np.corrcoef(learned, plain)[0, 1] > 0.97
+    assert abs(model.cut - np.quantile(learned, 0.5)) < 1e-3

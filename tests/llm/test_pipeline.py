@@ -18,3 +18,12 @@ def test_stages_in_a_row(spark, data_root):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     assert corpus_pipeline.run(spark, folder).count() == pieces.count()
+
+
+def test_stages_of_an_empty_table(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, folder)
+        assert kept.count() == 0, name
+        assert name == "packing" or kept.columns == docs.columns, name
