@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tierlens.llm import repeats
 from tierlens.llm.byte_repeats import LoneBytes, remove_repeated_bytes
 from tierlens.llm.repeats import remove_repeats
 from tierlens.llm.word_repeats import remove_repeated_words, without_repeated_words
@@ -80,6 +81,14 @@ def test_bytes_match_direct_counting(spark, window, crowded):
     assert sum(r[1] for r in got.values()) > 0
 
 
+def test_crowded_minimisers_beyond_the_list_are_compared_in_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "LISTED", 2)
+    rows = odd_texts()
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in remove_repeated_words(documents, 7, crowded=3).collect()} == expected_words(rows, 7)
+    assert {r[0]: tuple(r[1:]) for r in remove_repeated_bytes(documents, 50, crowded=3).collect()} == expected_bytes(rows, 50)
+
+
 def test_trimmed_documents_keep_their_columns_and_white_space(spark):
     rows = [(1, "one two\nthree  four", "a", 1), (2, "new\n\none two three four\n  more", None, 2), (3, None, "c", None), (None, "one two three four", "d", 4)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, buckets string, carried int")

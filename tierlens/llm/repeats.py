@@ -11,7 +11,8 @@ and in how the windows of a bucket are compared:
 4. Every document drops the units that a window which didn't stay covers.
 
 A minimiser with more than ``crowded`` different strings has too many for one task. Its windows are
-compared one by one instead, as 128-bit digests grouped over the cluster.
+compared one by one instead, as 128-bit digests grouped over the cluster. Every task gets the list of
+these minimisers, up to ``LISTED`` of them, the fullest first; any others are compared in their buckets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from pyspark.sql.types import StructType
 from tierlens.llm.minimisers import gram_minimisers, runs, window_minimisers
 
 BATCH_BYTES = 8_000_000
+#: Minimisers whose windows are compared one by one; 8 bytes each are broadcast.
+LISTED = 1_000_000
 
 #: One packed string of a bucket: its text, the windows in it, how often it occurs, where first.
 Packed = tuple[bytes, int, int, int, int]
@@ -173,7 +176,9 @@ def remove_repeats(
 
     # The tally takes all columns and the join allows nulls: so Spark sees the same strings each time and packs them once.
     full = strings.where("crowd").mapInArrow(tally, "full long, strings long").groupBy("full").agg(F.sum("strings").alias("strings")).where(F.col("strings") > crowded)
-    strings = strings.join(F.broadcast(full.select("full")), F.col("bucket").eqNullSafe(F.col("full")), "left")
+    # The order is total, so that a second run lists the same ones.
+    listed = full.orderBy(F.desc("strings"), "full").limit(LISTED).select("full")
+    strings = strings.join(F.broadcast(listed), F.col("bucket").eqNullSafe(F.col("full")), "left")
     stays_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
