@@ -67,8 +67,9 @@ def test_overdue_on_a_chosen_day(spark):
             day("canceled", None, "2018-01-10 00:00:00", "canceled"),
             day("shipped", None, "2018-01-12 00:00:00", "due that day"),
             day("shipped", None, None, "no promise"),
+            day(None, None, "2018-01-10 00:00:00", "unknown"),
         ],
     )
     lines = stg_order_items(table(spark, "order_items", [item("open", 1, "s1", "p", 5, 1), item("open", 2, "s2", "p", 3, 1)]))
     got = {r[0]: tuple(r[1:]) for r in service.overdue_orders(orders, lines, dt.date(2018, 1, 12)).collect()}
-    assert got == {"open": ("s1", "shipped", 2, D("10.00")), "came later": (None, "delivered", 1, None)}
+    assert got == {"open": ("s1", "shipped", 2, D("10.00")), "came later": (None, "delivered", 1, None), "unknown": (None, None, 2, None)}

@@ -117,12 +117,14 @@ def overdue_orders(orders: DataFrame, stg_items: DataFrame, as_of: dt.date | Non
     else:
         dated = orders.withColumn("_as_of", F.lit(as_of))
     promised, delivered = F.to_date("order_estimated_delivery_date"), F.to_date("order_delivered_customer_date")
-    untimed = (F.col("order_status") == "delivered") & delivered.isNull()
+    # An unknown status is neither canceled nor delivered.
+    status = F.coalesce("order_status", F.lit(""))
+    untimed = (status == "delivered") & delivered.isNull()
     overdue = dated.where(
         (F.to_date("order_purchase_timestamp") <= F.col("_as_of"))
         & (promised < F.col("_as_of"))
         & (delivered.isNull() | (delivered > F.col("_as_of")))
-        & (F.col("order_status") != "canceled")
+        & (status != "canceled")
         & ~untimed
     ).select("order_id", "order_status", F.datediff("_as_of", promised).alias("days_overdue"))
     return overdue.join(order_item_summary(stg_items), "order_id", "left").select(

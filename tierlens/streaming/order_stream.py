@@ -76,7 +76,8 @@ def start_order_facts_stream(
     """Start the query that keeps ``store``'s facts and scorecard current.
 
     With ``available_now`` the query processes the files present at start, in micro-batches,
-    and stops; otherwise it keeps polling the folders.
+    and stops; otherwise it keeps polling the folders. The checkpoint remembers which files were applied: with
+    a new one over the same folders, use a new store as well, or every row is applied a second time.
     """
     # Micro-batches are numbered from 0 for each checkpoint, so its location is part of their name.
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
