@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlens.llm.jobs import document_languages, document_quality
 from tierlens.llm.language import LanguageModel, codewords, identify_languages
-from tierlens.llm.quality_ranker import good_documents, learn_quality, quality_features, rank_documents
+from tierlens.llm.quality_ranker import doubts, good_documents, learn_quality, quality_features, rank_documents
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -83,3 +83,25 @@ def test_ranking_minimises_the_loss_of_all_pairs(spark):
     learned, plain = features @ model.weights, features @ w
     assert np.corrcoef(learned, plain)[0, 1] > 0.97
     assert abs(model.cut - np.quantile(learned, 0.5)) < 1e-3
+
+
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # Made up for the test: each bad text has a word of its own, and there are few bad ones.
+    odd = ["".join(chr(97 + (i * 7 + j * j) % 26) for j in range(3, 9)) + "#" * 3 for i in range(6)]
+    rows = [(f"a calm river runs by stone number {i}", 1) for i in range(300)] + [(x, 0) for x in odd]
+    model = learn_quality(spark.createDataFrame(rows, "text string, quality int"), block=64)
+    scores = model.scores(np.stack([quality_features(text.encode()) for text, _ in rows]))
+    assert scores[:300].min() > scores[300:].max()
+    # One text more, far beyond a block's size, changes the model.
+    more = learn_quality(spark.createDataFrame([*rows, ("0123456789", 1)], "text string, quality int"), block=64)
+    digits = quality_features(b"0123456789")
+    assert digits @ more.weights - more.cut > digits @ model.weights - model.cut
+
+
+def test_doubts_are_means_over_all_pairs():
+    rng = np.random.default_rng(1)
+    scores, good = rng.normal(0, 3, 200), rng.random(200) < 0.7
+    ahead = 1 / (1 + np.exp(scores[good][:, None] - scores[~good][None]))
+    found = doubts(scores, good)
+    assert np.allclose(found[good], ahead.mean(axis=1), atol=1e-3)
+    assert np.allclose(found[~good], ahead.mean(axis=0), atol=1e-3)

@@ -2,8 +2,9 @@
 
 The Bradley-Terry model says how likely one document is preferred to another: by the logistic function
 of the difference of their scores. Every labelled good document is preferred to every labelled bad one;
-scores are learned from such pairs, by the loss on differences of their features. The score above which
-a document passes is a quantile of the training scores.
+scores are learned from all such pairs within blocks of documents, by the loss on differences of their
+features, and the blocks' models are averaged. The score above which a document passes is a quantile of the
+training scores.
 """
 
 from __future__ import annotations
@@ -16,11 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.features import descend, feature_rows, ngram_features, one_in, training_sample
+from tierlens.llm.features import descend, feature_rows, ngram_features
 
-#: About so many labelled documents are learned from.
-SAMPLE = 4000
-PAIRS = 100_000
+#: About so many labelled documents are ranked together.
+BLOCK = 4000
 #: Scores are shifted so that the quantile lies here.
 THRESHOLD = 0.3
 
@@ -44,27 +44,65 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip((features @ self.weights - self.cut).astype(float) + shift, -500, 500)))
 
 
-def learn_quality(labelled: DataFrame, pairs: int = PAIRS) -> QualityModel:
-    """Train on a bounded number of rows of text and quality (1 is good, 0 is bad).
+def doubts(scores: np.ndarray, good: np.ndarray, points: int = 256) -> np.ndarray:
+    """How unsure the scores are of each document, on average over all documents of the other kind.
 
-    Without both kinds of rows nothing can be ranked, and every document scores alike.
+    That is the logistic function of how far a bad document is ahead of a good one. Both kinds are spread over
+    evenly spaced points, so that only the points are compared with each other.
     """
-    features, labels = training_sample(labelled.select("text", F.col("quality").cast("int").alias("label")), quality_features)
-    good = np.flatnonzero(np.array(labels, int) == 1)
-    bad = np.flatnonzero(np.array(labels, int) == 0)
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(features.shape[1], np.float32), 0.0 if len(good) or not len(bad) else 1.0)
-    rng = np.random.default_rng(0)
-    better, worse = rng.choice(good, pairs), rng.choice(bad, pairs)
+    at = np.linspace(scores.min(), max(scores.max(), scores.min() + 1e-6), points)
+    place = np.clip((scores - at[0]) / (at[1] - at[0]), 0, points - 1)
+    left = np.minimum(place.astype(int), points - 2)
+
+    def spread(kind: np.ndarray) -> np.ndarray:
+        part = place[kind] - left[kind]
+        return (np.bincount(left[kind], 1 - part, points) + np.bincount(left[kind] + 1, part, points)) / kind.sum()
+
+    ahead = 1 / (1 + np.exp(at[:, None] - at[None]))  # of a bad document at each column over a good one at each row
+    return np.where(good, np.interp(scores, at, ahead @ spread(~good)), np.interp(scores, at, spread(good) @ ahead))
+
+
+def fit_ranking(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The weights that minimise the loss of all pairs of a good and a bad document, and the cut after them."""
+    share = np.where(good, 1 / good.sum(), -1 / (~good).sum())
 
     def slope(w: np.ndarray) -> np.ndarray:
-        scores = features @ w
-        doubt = 1 / (1 + np.exp(scores[better] - scores[worse]))
-        pull = np.bincount(better, doubt, len(features)) - np.bincount(worse, doubt, len(features))
-        return (-(features.T @ pull.astype(np.float32)) / pairs + 1e-6 * w).astype(np.float32)
+        pull = share * doubts((features @ w).astype(float), good)
+        return (1e-6 * w - pull.astype(np.float32) @ features).astype(np.float32)
 
     weights = descend(slope, np.zeros(features.shape[1], np.float32), 400, 2.0)
-    return QualityModel(weights, float(np.quantile(features @ weights, len(bad) / len(labels))))
+    return np.append(weights, np.quantile(features @ weights, 1 - good.mean()))
+
+
+def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
+    """Train on all rows of text and quality (1 is good, 0 is bad).
+
+    The rows are dealt to blocks by a hash of all their columns, each block ranks its own, and the model is the
+    mean of theirs. Texts of a rare kind go to several blocks, so that each has some of both. Without both kinds
+    of rows nothing can be ranked, and every document scores alike.
+    """
+    known = labelled.where(F.col("quality").isin(0, 1)).withColumn("good", F.col("quality") == 1)
+    found = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
+    if len(found) < 2:
+        return QualityModel(np.zeros(len(quality_features(b"")), np.float32), 1.0 if False in found else 0.0)
+    blocks = -(-sum(found.values()) // block)
+    rare = min(found, key=found.get)
+    times = min(blocks, -(-blocks * block // (8 * found[rare])))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["good", "text"])
+        good = rows["good"].to_numpy(bool)
+        if good.all() or not good.any():
+            return pd.DataFrame({"model": []})
+        features = np.concatenate(list(feature_rows((x.encode() for x in rows["text"]), quality_features)))
+        return pd.DataFrame({"model": [fit_ranking(features, good)]})
+
+    turn = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rare, times - 1).otherwise(0)))
+    place = F.pmod(F.xxhash64(*labelled.columns) + F.col("turn"), F.lit(blocks))
+    dealt = known.withColumn("turn", turn).select(F.coalesce("text", F.lit("")).alias("text"), "good", place.alias("block"))
+    models = dealt.repartition(blocks, "block").groupBy("block").applyInPandas(fit, "model array<double>")
+    mean = models.select(F.posexplode("model")).groupBy("pos").agg(F.avg("col").alias("mean")).orderBy("pos").collect()
+    return QualityModel(np.array([r["mean"] for r in mean[:-1]], np.float32), mean[-1]["mean"])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -79,34 +117,31 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     return score(text.cast("string"))
 
 
-def rank_documents(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = SAMPLE) -> DataFrame:
+def rank_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Learn from labelled rows that aren't held out; doc_id, held_out, score and predicted of every row.
 
     labels: doc_id and quality. held_out: a condition on doc_id; null counts as not held out. predicted
     is 1 from the threshold on. Repeated rows and rows without a doc_id are scored like others.
     """
     apart = F.coalesce(held_out, F.lit(False))
-    model = learn_quality(labelled_documents(documents, labels, ~apart, sample))
+    model = learn_quality(labelled_documents(documents, labels, ~apart))
     scored = documents.select("doc_id", apart.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> DataFrame:
-    """doc_id, text and quality of about ``sample`` labelled documents.
-
-    The choice is made among the labels, so that the few chosen ones can be sent to the documents.
-    """
+def labelled_documents(documents: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """doc_id, text and quality of all documents with a label that ``usable``, a condition on doc_id, lets through."""
     known = labels.select("doc_id", "quality").where(usable & F.col("quality").isin(0, 1)).distinct()
-    chosen = known.where(one_in(F.lit(known.count() // sample)))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen.limit(2 * sample)), "doc_id")
+    # Labels grow with the documents, so they are never broadcast.
+    return documents.select("doc_id", "text").join(known.hint("merge"), "doc_id")
 
 
-def good_documents(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None, sample: int = SAMPLE) -> DataFrame:
+def good_documents(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """The documents, with all their columns, that score at least the threshold.
 
     examples: the labelled documents to learn from, where ``documents`` no longer holds bad ones. A null text
     is scored as an empty one; repeated rows are scored alike, so all of them stay or go.
     """
     source = documents if examples is None else examples
-    model = learn_quality(labelled_documents(source, labels, F.lit(True), sample))
+    model = learn_quality(labelled_documents(source, labels, F.lit(True)))
     return documents.where(quality_score(F.col("text"), model) >= THRESHOLD)
