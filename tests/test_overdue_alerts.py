@@ -7,7 +7,7 @@ import datetime as dt
 from builders import item, table
 
 from tierlens.operators.staging import stg_order_items
-from tierlens.streaming.overdue_alerts import EVENTS, alerts_with_seller, start_overdue_alerts
+from tierlens.streaming.overdue_alerts import EVENTS, GROUPS, alerts_with_seller, overdue_alerts, start_overdue_alerts
 
 
 def at(day: int, hour: int = 12) -> dt.datetime:
@@ -41,3 +41,14 @@ def test_one_alert_on_the_day_after_the_promise(spark, tmp_path):
         found = alerts_with_seller(spark, f"{tmp_path}/alerts", items).collect()
         assert sorted((r.order_id, r.alert_date.day) for r in found) == sorted(known.items()), k
     assert {r.order_id: r.seller_id for r in found if r.seller_id} == {"never": "s1"}
+
+
+def test_orders_share_their_state(spark, tmp_path):
+    # Made up for the test: every second order is never delivered.
+    orders = [x for k in range(3000) for x in (placed(f"o{k}", 1, 5), arrived(f"o{k}", 4))[: 1 + k % 2]]
+    spark.createDataFrame([*orders, placed("clock", 8, 30)], EVENTS).write.parquet(f"{tmp_path}/events")
+    found = overdue_alerts(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/events")).writeStream.format("memory").queryName("shared_state")
+    query = found.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert {r.order_id for r in spark.table("shared_state").collect()} == {f"o{k}" for k in range(0, 3000, 2)}
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= GROUPS

@@ -1,7 +1,7 @@
 """Alert once for every order whose promised date has passed without a delivery, on the day it passes.
 
-Each order waits in the query's state until it is delivered or its promise runs out. Time is that of the
-events, not of the machine: the clock is the latest day that any event has reached. A delivery may arrive
+Each order waits in the query's state until it is delivered or its promise runs out. Orders share the state in
+groups, so that all of a group are followed in one step. Time is that of the events, not of the machine: the clock is the latest day that any event has reached. A delivery may arrive
 before its order. State and output belong to one checkpoint, so a stop and restart neither loses nor
 repeats an alert.
 
@@ -10,6 +10,7 @@ Only days count. They are handled as midnights in UTC, so that no time zone move
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,40 +25,45 @@ from tierlens.operators.facts import primary_seller
 EVENTS = "order_id string, happened timestamp_ntz, promised date, delivered date"
 ALERTS = "order_id string, alert_date date"
 DAY_MS = 86_400_000
+#: Groups of orders that share a state. A checkpoint belongs to one number of groups.
+GROUPS = 256
 
 
 def _days(date: Column) -> Column:
     return F.datediff(date, F.lit("1970-01-01").cast("date"))
 
 
-def follow_order(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new events, or the end of its promise; yields its alert when it is due.
+def follow_orders(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in new events of a group of orders, or the end of a promise; yields the alerts that are due.
 
-    The state has the promised and the delivery day, where known, and whether the alert is out. It is dropped
-    as soon as both days are known.
+    For each order, the state has the promised and the delivery day, where known, and whether the alert is out.
+    An order is dropped as soon as both days are known.
     """
-    promised, delivered, alerted = state.get if state.exists else (None, None, False)
-    due = state.hasTimedOut
-    if not due:
-        for batch in batches:
-            for promise, delivery in zip(batch["promised"], batch["delivered"], strict=True):
-                promised = promised if pd.isna(promise) else int(promise)
-                delivered = delivered if pd.isna(delivery) else int(delivery)
-        if promised is not None:
-            # The watermark is a day behind the clock, so that events of the clock's own day are not too late.
-            passed = (promised - 1) * DAY_MS < state.getCurrentWatermarkMs()
-            due = passed if delivered is None else delivered > promised
-    if due and not alerted:
-        yield pd.DataFrame({"order_id": [key[0]], "alerted": [promised + 1]})
-    if promised is not None and delivered is not None:
+    parts = [] if state.hasTimedOut else [x.reindex(columns=["order_id", "promised", "delivered", "alerted"]) for x in batches]
+    if state.exists:
+        parts.insert(0, pd.read_feather(io.BytesIO(state.get[0])))
+    orders = pd.concat(parts).astype({"promised": float, "delivered": float, "alerted": float}).groupby("order_id", dropna=False, sort=False).last()
+    promised, delivered, alerted = orders["promised"], orders["delivered"], orders["alerted"] > 0
+    # The watermark is a day behind the clock, so that events of the clock's own day are not too late.
+    passed = (promised - 1) * DAY_MS < state.getCurrentWatermarkMs()
+    due = passed.where(delivered.isna(), delivered > promised)
+    new = promised[due & ~alerted]
+    if len(new):
+        yield pd.DataFrame({"order_id": new.index, "alerted": (new + 1).astype(int)})
+    orders["alerted"] = (alerted | due).astype(float)
+    orders = orders[promised.isna() | delivered.isna()]
+    if orders.empty:
         state.remove()
         return
-    state.update((promised, delivered, alerted or due))
-    if promised is not None and not (alerted or due):
-        state.setTimeoutTimestamp((promised - 1) * DAY_MS)
+    kept = io.BytesIO()
+    orders.reset_index().to_feather(kept)
+    state.update((kept.getvalue(),))
+    waiting = orders["promised"][orders["alerted"] == 0].min()
+    if pd.notna(waiting):
+        state.setTimeoutTimestamp((int(waiting) - 1) * DAY_MS)
 
 
-def overdue_alerts(events: DataFrame) -> DataFrame:
+def overdue_alerts(events: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Stream of alerts (order_id, alert_date) for a stream of EVENTS that arrive in the order of their days.
 
     alert_date is the day after the promised one. Events of days before the previous batch's last one are
@@ -69,8 +75,8 @@ def overdue_alerts(events: DataFrame) -> DataFrame:
         .withWatermark("day", "1 day")
         .where("promised is not null or delivered is not null")
     )
-    found = waiting.groupBy("order_id").applyInPandasWithState(
-        follow_order, "order_id string, alerted int", "promised int, delivered int, alerted boolean", "append", GroupStateTimeout.EventTimeTimeout
+    found = waiting.withColumn("group", F.pmod(F.xxhash64("order_id"), F.lit(groups))).groupBy("group").applyInPandasWithState(
+        follow_orders, "order_id string, alerted int", "orders binary", "append", GroupStateTimeout.EventTimeTimeout
     )
     return found.select("order_id", F.date_from_unix_date("alerted").alias("alert_date"))
 
