@@ -81,3 +81,19 @@ def test_approximations_stay_within_their_bounds(spark, data_root):
         n = len(values)
         for p, v in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             assert values[max(0, int((p - 0.01) * (n - 1)) - 1)] <= v <= values[min(n - 1, int((p + 0.01) * (n - 1)) + 1)]
+
+
+def test_rows_of_other_keys_are_dropped_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tierlens.functions.joins import rows_of_keys
+
+    rows = spark.range(20_000).select(F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"), "id")
+    keys = rows.where("id % 40 = 0").select("order_id")
+    for few in (0, 1000):
+        found = rows_of_keys(rows, keys, "order_id", 500, few)
+        assert found.columns == rows.columns
+        assert sorted(r.id for r in found.collect()) == list(range(0, 20_000, 40))
+    plan = rows_of_keys(rows, keys, "order_id", 500, 0)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert ["bit_get" in line for line in joins] == [False, True], plan
