@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlens.llm.jobs import document_languages, document_quality
 from tierlens.llm.language import LanguageModel, codewords, identify_languages
-from tierlens.llm.quality_ranker import doubts, good_documents, learn_quality, quality_features, rank_documents
+from tierlens.llm.quality_ranker import doubts, good_documents, labelled_documents, learn_quality, quality_features, rank_documents
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -105,3 +105,9 @@ def test_doubts_are_means_over_all_pairs():
     found = doubts(scores, good)
     assert np.allclose(found[good], ahead.mean(axis=1), atol=1e-3)
     assert np.allclose(found[~good], ahead.mean(axis=0), atol=1e-3)
+
+
+def test_no_labelled_document_is_left_out(spark):
+    documents = spark.range(12_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    assert labelled_documents(documents, labels, F.col("doc_id") >= 1000).count() == 11_000
