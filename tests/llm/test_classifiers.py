@@ -98,6 +98,14 @@ def test_quality_is_learned_from_every_labelled_text(spark):
     assert digits @ more.weights - more.cut > digits @ model.weights - model.cut
 
 
+def test_the_cut_is_a_quantile_of_all_labelled_texts(spark):
+    # Made up for the test: few bad texts, which several blocks share.
+    rows = [(f"a calm river runs by stone number {i}", 1) for i in range(300)] + [(f"buy now {i} cheap cheap", 0) for i in range(6)]
+    model = learn_quality(spark.createDataFrame(rows, "text string, quality int"), block=64)
+    scores = np.stack([quality_features(text.encode()) for text, _ in rows]) @ model.weights
+    assert abs(model.cut - np.quantile(scores, 6 / 306)) < 1e-3
+
+
 def test_doubts_are_means_over_all_pairs():
     rng = np.random.default_rng(1)
     scores, good = rng.normal(0, 3, 200), rng.random(200) < 0.7

@@ -4,12 +4,12 @@ The Bradley-Terry model says how likely one document is preferred to another: by
 of the difference of their scores. Every labelled good document is preferred to every labelled bad one;
 scores are learned from all such pairs within blocks of documents, by the loss on differences of their
 features, and the blocks' models are averaged. The score above which a document passes is a quantile of the
-training scores.
+scores that this one model gives to all labelled documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,23 +63,23 @@ def doubts(scores: np.ndarray, good: np.ndarray, points: int = 256) -> np.ndarra
 
 
 def fit_ranking(features: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """The weights that minimise the loss of all pairs of a good and a bad document, and the cut after them."""
+    """The weights that minimise the loss of all pairs of a good and a bad document."""
     share = np.where(good, 1 / good.sum(), -1 / (~good).sum())
 
     def slope(w: np.ndarray) -> np.ndarray:
         pull = share * doubts((features @ w).astype(float), good)
         return (1e-6 * w - pull.astype(np.float32) @ features).astype(np.float32)
 
-    weights = descend(slope, np.zeros(features.shape[1], np.float32), 400, 2.0)
-    return np.append(weights, np.quantile(features @ weights, 1 - good.mean()))
+    return descend(slope, np.zeros(features.shape[1], np.float32), 400, 2.0)
 
 
 def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
     """Train on all rows of text and quality (1 is good, 0 is bad).
 
-    The rows are dealt to blocks by a hash of all their columns, each block ranks its own, and the model is the
-    mean of theirs. Texts of a rare kind go to several blocks, so that each has some of both. Without both kinds
-    of rows nothing can be ranked, and every document scores alike.
+    The rows are dealt to blocks by a hash of all their columns, each block ranks its own, and the weights are the
+    mean of theirs. Texts of a rare kind go to several blocks, so that each has some of both. The cut is found
+    afterwards, over all rows, each counted once: as many of them lie above it as are good. Without both kinds of
+    rows nothing can be ranked, and every document scores alike.
     """
     known = labelled.where(F.col("quality").isin(0, 1)).withColumn("good", F.col("quality") == 1)
     found = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
@@ -102,19 +102,28 @@ def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
     dealt = known.withColumn("turn", turn).select(F.coalesce("text", F.lit("")).alias("text"), "good", place.alias("block"))
     models = dealt.repartition(blocks, "block").groupBy("block").applyInPandas(fit, "model array<double>")
     mean = models.select(F.posexplode("model")).groupBy("pos").agg(F.avg("col").alias("mean")).orderBy("pos").collect()
-    return QualityModel(np.array([r["mean"] for r in mean[:-1]], np.float32), mean[-1]["mean"])
+    weights = np.array([r["mean"] for r in mean], np.float32)
+    # Rounded scores are few, however many rows there are.
+    places = known.select(F.round(_valued(F.col("text"), lambda x: x @ weights), 4).alias("place")).groupBy("place").count()
+    share = found[True] / sum(found.values())
+    return QualityModel(weights, places.agg(F.percentile("place", 1 - share, F.col("count"))).first()[0])
 
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """The score of a text, 0 to 1, higher for better; null counts as empty."""
+def _valued(text: Column, value: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A number for each text, worked out from the features of many; null counts as empty."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = [model.scores(x) for x in feature_rows(((x or "").encode() for x in texts), quality_features)]
+            found = [value(x) for x in feature_rows(((x or "").encode() for x in texts), quality_features)]
             yield pd.Series(np.concatenate(found) if found else [], dtype=float)
 
-    return score(text.cast("string"))
+    return values(text.cast("string"))
+
+
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score of a text, 0 to 1, higher for better; null counts as empty."""
+    return _valued(text, model.scores)
 
 
 def rank_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
