@@ -97,3 +97,21 @@ def test_rows_of_other_keys_are_dropped_before_the_shuffle(spark):
     plan = rows_of_keys(rows, keys, "order_id", 500, 0)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert ["bit_get" in line for line in joins] == [False, True], plan
+
+
+def test_filter_by_many_keys_keeps_whole_keys_without_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tierlens.functions.joins import key_filter
+
+    rows = spark.range(20_000).select(F.concat(F.lit("o"), (F.col("id") % 4000).cast("string")).alias("order_id"), "id")
+    rows = rows.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("order_id"), "id"))
+    keys = rows.where("id % 40 = 0").select("order_id")
+    wanted = {r.order_id for r in keys.collect()} - {None}
+    for few in (0, 1000):
+        kept = key_filter(keys, "order_id", 501, few)(rows)
+        assert kept.columns == rows.columns
+        found = {r.order_id: r["count"] for r in kept.groupBy("order_id").count().collect()}
+        assert wanted <= set(found) and None not in found and set(found.values()) == {5}
+        assert len(found) <= (len(wanted) if few else 1000)
+        assert "hashpartitioning" not in _plan(kept)
