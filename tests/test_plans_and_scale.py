@@ -115,3 +115,19 @@ def test_filter_by_many_keys_keeps_whole_keys_without_a_shuffle(spark):
         assert wanted <= set(found) and None not in found and set(found.values()) == {5}
         assert len(found) <= (len(wanted) if few else 1000)
         assert "hashpartitioning" not in _plan(kept)
+
+
+def test_tasks_of_large_tables_get_bounded_parts(spark):
+    from builders import item, table
+
+    from tierlens.functions.joins import parts_for
+    from tierlens.operators.facts import order_item_summary
+    from tierlens.operators.staging import stg_order_items
+
+    assert parts_for(spark.range(1000)) is None
+    assert parts_for(spark.range(1000), 10) == 100
+    assert parts_for(spark.range(1000), 100) == max(10, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines = stg_order_items(table(spark, "order_items", [item(f"o{i}", 1, "s1", "p1", 5, 1) for i in range(50)]))
+    dealt = order_item_summary(lines, parts=20)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert sorted(dealt.collect()) == sorted(order_item_summary(lines).collect())

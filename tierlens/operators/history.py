@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierlens.config import DEFAULT_THRESHOLDS, RiskThresholds
 from tierlens.functions.exact import ratio, units
-from tierlens.functions.joins import attach_totals
+from tierlens.functions.joins import attach_totals, dealt
 from tierlens.operators.facts import late_flag, order_item_summary
 from tierlens.operators.marts import tier_expr
 from tierlens.operators.staging import month_start
@@ -97,9 +97,10 @@ def seller_tier_history(
     return tiered.select(*HISTORY_COLUMNS[:-1], F.lag("risk_tier").over(before).alias("previous_tier"))
 
 
-def _score_changes(reviews: DataFrame) -> DataFrame:
+def _score_changes(reviews: DataFrame, parts: int | None) -> DataFrame:
     """How an order's mean score (_h, in hundredths) and its being scored (_s) change on days with answers."""
-    daily = reviews.groupBy("order_id", F.to_date("review_answer_timestamp").alias("_answered")).agg(
+    answers = reviews.select("order_id", "review_answer_timestamp", "review_score")
+    daily = dealt(answers, "order_id", parts).groupBy("order_id", F.to_date("review_answer_timestamp").alias("_answered")).agg(
         F.sum("review_score").alias("_sum"), F.count("review_score").alias("_n")
     )
     order = Window.partitionBy("order_id").orderBy("_answered")
@@ -116,11 +117,13 @@ def value_by_tier_at_sale(
     reviews: DataFrame,
     tiered: DataFrame,
     thresholds: RiskThresholds = DEFAULT_THRESHOLDS,
+    parts: int | None = None,
 ) -> DataFrame:
     """Orders and value per purchase month, the seller's tier when the order was placed, and its tier today.
 
     The tier at sale uses only what happened before the day of purchase: orders placed, deliveries made and
     reviews answered. It is NULL for sellers that had no order yet. ``tiered`` has today's tiers.
+    parts: the number of partitions for work by order and by seller (see ``parts_for``).
     """
     placed = F.to_date("order_purchase_timestamp")
     sold = stg_orders.select(
@@ -128,21 +131,22 @@ def value_by_tier_at_sale(
         placed.alias("_placed"),
         F.greatest(placed, F.to_date("order_delivered_customer_date")).alias("_known"),
         F.coalesce(late_flag(), F.lit(False)).cast("bigint").alias("_l"),
-    ).join(order_item_summary(stg_items).where(F.col("seller_id").isNotNull()), "order_id")
-    listed = stg_items.select("order_id", "seller_id").distinct().join(orders.select("order_id", placed.alias("_day")), "order_id")
-    scores = _score_changes(reviews).join(sold.select("order_id", "seller_id", "_known"), "order_id")
+    ).join(order_item_summary(stg_items, parts=parts).where(F.col("seller_id").isNotNull()), "order_id")
+    listed = dealt(stg_items.select("order_id", "seller_id"), "order_id", parts).distinct().join(orders.select("order_id", placed.alias("_day")), "order_id")
+    scores = _score_changes(reviews, parts).join(sold.select("order_id", "seller_id", "_known"), "order_id")
     one = F.lit(1).cast("bigint")
-    parts = (
+    sums = (
         listed.groupBy("seller_id", "_day").agg(F.count(F.lit(1)).alias("_orders")),
         sold.groupBy("seller_id", F.col("_known").alias("_day")).agg(F.sum(one).alias("_d"), F.sum("_l").alias("_l")),
         scores.groupBy("seller_id", F.greatest("_known", "_answered").alias("_day")).agg(F.sum("_h").alias("_h"), F.sum("_s").alias("_s")),
         sold.groupBy("seller_id", F.col("_placed").alias("_day")).agg(F.sum(one).alias("orders"), F.sum("total_revenue").alias("total_revenue")),
     )
-    days = parts[0]
-    for part in parts[1:]:
+    days = sums[0]
+    for part in sums[1:]:
         days = days.unionByName(part, allowMissingColumns=True)
     known = ("_orders", "_d", "_l", "_h", "_s")
-    days = days.groupBy("seller_id", "_day").agg(*[F.sum(c).alias(c) for c in (*known, "orders", "total_revenue")])
+    # Each of them has at most one row per seller and day, so no seller is large here.
+    days = dealt(days, "seller_id", parts).groupBy("seller_id", "_day").agg(*[F.sum(c).alias(c) for c in (*known, "orders", "total_revenue")])
     before = Window.partitionBy("seller_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     then = days.select("seller_id", "_day", "orders", "total_revenue", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in known])
     sales = then.where("orders > 0").select("*", *_tier_inputs()).withColumn("tier_at_sale", F.when(F.col("_orders") > 0, tier_expr(thresholds)))
