@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 
 #: Words a worker process remembers, at about 300 bytes each, before it starts anew.
 REMEMBERED = 1_500_000
+#: Documents of about so many bytes are encoded together.
+TOGETHER = 1 << 19
 
 
 class WordTokenizer:
@@ -68,18 +70,19 @@ class WordTokenizer:
         for i, found in zip(rest, self._ids([words[i] for i in rest]) if rest else (), strict=True):
             self.known[new[i]] = found.tobytes()
 
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text. The new words of all of them are learned at once."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+            self.parts.clear()
+        split = [text.split() for text in texts]
+        new = set().union(*split).difference(self.known)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > self.remembered:
-                self.known.clear()
-                self.parts.clear()
-            missing = [i for i, ids in enumerate(found) if ids is None]
-            self._learn(list({words[i] for i in missing}))
-            for i in missing:
-                found[i] = self.known[words[i]]
-        return b"".join(found)
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)
@@ -94,6 +97,13 @@ def encoded_documents(batches: Iterator[pa.RecordBatch], definition: str, rememb
     remembered: fewer words take less memory and more time.
     """
     tokenizer = word_tokenizer(definition, remembered)
+    held: list[tuple[int | None, bytes]] = []
+    size = 0
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-            yield doc, tokenizer.encode(text.as_py() or b"")
+            held.append((doc, text.as_py() or b""))
+            size += len(held[-1][1])
+            if size >= TOGETHER or len(held) == 1000:
+                yield from zip([x for x, _ in held], tokenizer.encode_all([x for _, x in held]), strict=True)
+                held, size = [], 0
+    yield from zip([x for x, _ in held], tokenizer.encode_all([x for _, x in held]), strict=True)
