@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
+import sys
 import zlib
 from pathlib import Path
 
@@ -20,6 +22,7 @@ from tierlens.llm.byte_bpe import encode_documents, merge_pairs
 from tierlens.llm.packing import Limits, pack_documents, pack_examples
 from tierlens.llm.piece_tokens import encode_pieces
 from tierlens.llm.token_files import count_tokens, read_token_blocks
+from tierlens.llm.word_tokens import WordTokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS = [None, "", " ", "\n\n  a\tb  ", "It's we'll DON'T", "naïve café 北京 ½ ٣", "á e‍ x\x1cy\x85z", "<|endoftext|> <|startoftext|>x", "!!!???" * 50, "ab" * 3000, "é" * 700, "x1y22z333 " * 40, "#\r\n#", "an helicopter, 9helicopter!", "ΛΟΓΟΣ λόγος ΟΔΟΣ, Σ"]
@@ -186,3 +189,14 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         words = table.encode(text)
         assert "".join(words) == "".join(f"{i}," for i in library.encode(text))
         assert table.decode(words) == text
+
+
+def test_words_kept_between_tasks_take_bounded_memory():
+    tokenizer = WordTokenizer(folder("word_bpe_49k.json").read_text())
+    # Made up for the test: 800,000 different words of five letters.
+    words = ("".join(chr(97 + i // 26**p % 26) for p in range(5)) for i in range(800_000))
+    most = 0
+    while text := " ".join(itertools.islice(words, 50_000)):
+        tokenizer.encode(text.encode())
+        most = max(most, sum(sys.getsizeof(x) for known in (tokenizer.known, tokenizer.parts) for x in (known, *known, *known.values())))
+    assert most < 200e6

@@ -11,8 +11,9 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-#: Words a worker process remembers, at about 300 bytes each, before it starts anew.
-REMEMBERED = 1_500_000
+#: Words a worker process remembers, at about 300 bytes each, before it starts anew. It keeps them between
+#: tasks, while it works for other stages, too.
+REMEMBERED = 500_000
 #: Documents of about so many bytes are encoded together.
 TOGETHER = 1 << 19
 
