@@ -119,3 +119,15 @@ def test_no_labelled_document_is_left_out(spark):
     documents = spark.range(12_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     assert labelled_documents(documents, labels, F.col("doc_id") >= 1000).count() == 11_000
+
+
+def test_texts_without_a_label_are_dropped_before_the_shuffle(spark):
+    documents = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10).alias("text"))
+    labels = spark.range(0, 8000, 40).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    labelled = labelled_documents(documents, labels, F.lit(True))
+    assert sorted(r.doc_id for r in labelled.collect()) == list(range(0, 4000, 40))
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert ["bit_get" in line for line in plan.splitlines() if "Join " in line] == [False, True], plan
+    # What is worked out from a text travels in its place.
+    sizes = labelled_documents(documents, labels, F.lit(True), F.length("text"))
+    assert {r.text for r in sizes.collect()} == {10}

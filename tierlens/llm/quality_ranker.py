@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.functions.joins import likely_rows_of_keys
 from tierlens.llm.features import descend, feature_rows, ngram_features
 
 #: About so many labelled documents are ranked together.
@@ -73,9 +74,12 @@ def fit_ranking(features: np.ndarray, good: np.ndarray) -> np.ndarray:
     return descend(slope, np.zeros(features.shape[1], np.float32), 400, 2.0)
 
 
-def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
+def learn_quality(labelled: DataFrame, block: int = BLOCK, valued: Callable[[Column], DataFrame] | None = None) -> QualityModel:
     """Train on all rows of text and quality (1 is good, 0 is bad).
 
+    valued: gives the same rows with a number worked out from their text in place of it, if that can be had
+    without moving the texts again.
+
     The rows are dealt to blocks by a hash of all their columns, each block ranks its own, and the weights are the
     mean of theirs. Texts of a rare kind go to several blocks, so that each has some of both. The cut is found
     afterwards, over all rows, each counted once: as many of them lie above it as are good. Without both kinds of
@@ -94,7 +98,9 @@ def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
         good = rows["good"].to_numpy(bool)
         if good.all() or not good.any():
             return pd.DataFrame({"model": []})
-        features = np.concatenate(list(feature_rows((x.encode() for x in rows["text"]), quality_features)))
+        features = np.empty((len(rows), len(quality_features(b""))), np.float32)
+        for i, text in enumerate(rows["text"]):
+            features[i] = quality_features(text.encode())
         return pd.DataFrame({"model": [fit_ranking(features, good)]})
 
     turn = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rare, times - 1).otherwise(0)))
@@ -104,7 +110,9 @@ def learn_quality(labelled: DataFrame, block: int = BLOCK) -> QualityModel:
     mean = models.select(F.posexplode("model")).groupBy("pos").agg(F.avg("col").alias("mean")).orderBy("pos").collect()
     weights = np.array([r["mean"] for r in mean], np.float32)
     # Rounded scores are few, however many rows there are.
-    places = known.select(F.round(_valued(F.col("text"), lambda x: x @ weights), 4).alias("place")).groupBy("place").count()
+    place = F.round(_valued(F.col("text"), lambda x: x @ weights), 4)
+    rated = valued(place) if valued else labelled.withColumn("text", place)
+    places = rated.where(F.col("quality").isin(0, 1)).groupBy(F.col("text").alias("place")).count()
     share = found[True] / sum(found.values())
     return QualityModel(weights, places.agg(F.percentile("place", 1 - share, F.col("count"))).first()[0])
 
@@ -133,16 +141,25 @@ def rank_documents(documents: DataFrame, labels: DataFrame, held_out: Column) ->
     is 1 from the threshold on. Repeated rows and rows without a doc_id are scored like others.
     """
     apart = F.coalesce(held_out, F.lit(False))
-    model = learn_quality(labelled_documents(documents, labels, ~apart))
+    model = _learned_from(documents, labels, ~apart)
     scored = documents.select("doc_id", apart.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
-    """doc_id, text and quality of all documents with a label that ``usable``, a condition on doc_id, lets through."""
-    known = labels.select("doc_id", "quality").where(usable & F.col("quality").isin(0, 1)).distinct()
+def labelled_documents(documents: DataFrame, labels: DataFrame, usable: Column, text: Column | None = None) -> DataFrame:
+    """doc_id, text and quality of all documents with a label that ``usable``, a condition on doc_id, lets through.
+
+    text: what to return as the text, worked out before documents are shuffled.
+    """
+    known = labels.select("doc_id", "quality").where(usable & F.col("quality").isin(0, 1))
+    # Most documents without a label are dropped before the join, which shuffles the texts.
+    likely = likely_rows_of_keys(documents.select("doc_id", "text"), known.select("doc_id"), "doc_id", known.count())
     # Labels grow with the documents, so they are never broadcast.
-    return documents.select("doc_id", "text").join(known.hint("merge"), "doc_id")
+    return likely.select("doc_id", (F.col("text") if text is None else text).alias("text")).join(known.distinct().hint("merge"), "doc_id")
+
+
+def _learned_from(documents: DataFrame, labels: DataFrame, usable: Column) -> QualityModel:
+    return learn_quality(labelled_documents(documents, labels, usable), valued=lambda value: labelled_documents(documents, labels, usable, value))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
@@ -152,5 +169,5 @@ def good_documents(documents: DataFrame, labels: DataFrame, examples: DataFrame
     is scored as an empty one; repeated rows are scored alike, so all of them stay or go.
     """
     source = documents if examples is None else examples
-    model = learn_quality(labelled_documents(source, labels, F.lit(True)))
+    model = _learned_from(source, labels, F.lit(True))
     return documents.where(quality_score(F.col("text"), model) >= THRESHOLD)
